@@ -16,11 +16,11 @@ from pundi.operators.documents import (
     journal_pairs,
     without_closing_journals,
 )
-from pundi.operators.joins import lookup, spread_outer_join
+from pundi.operators.joins import broadcast_if_small, lookup, spread_outer_join
 
 __all__ = [
     "account_dimension", "code_names", "current_years", "fiscal_context", "in_years",
     "with_account_names", "with_contra_names", "with_unit_names", "flatten_lines",
-    "journal_line_pairs", "journal_pairs", "without_closing_journals", "lookup",
+    "journal_line_pairs", "journal_pairs", "without_closing_journals", "broadcast_if_small", "lookup",
     "spread_outer_join",
 ]

@@ -20,6 +20,19 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 512
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the table turns out large; a larger table is left to Spark's own
+    choice (a shuffle join, or a broadcast chosen by adaptive execution from
+    measured sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def lookup(df: DataFrame, dim: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
     """Left join ``dim`` onto ``df`` on ``keys``, adding the other columns of ``dim``.
 

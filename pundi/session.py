@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,13 @@ def shared_root(spark: SparkSession) -> str:
     Intermediate tables and streaming progress are written below it, so they
     survive the loss of any executor. The folder must be on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A local session runs on one machine, so a local folder is shared by
+        # every task; a cluster must name its shared folder itself.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pundi-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared "

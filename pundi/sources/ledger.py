@@ -31,7 +31,7 @@ class Ledger:
 
         def load(name: str) -> DataFrame:
             df = spark.read.parquet(f"{root}/{name}.parquet")
-            return _canonical_order(df, name)
+            return canonical_order(df, name)
 
         return cls(spark, load)
 
@@ -56,7 +56,8 @@ class Ledger:
         raise AttributeError(name)
 
 
-def _canonical_order(df: DataFrame, name: str) -> DataFrame:
+def canonical_order(df: DataFrame, name: str) -> DataFrame:
+    """Put the required columns of ``name`` first, in their source order."""
     # A landing partitioned by source_id and tahun moves those columns last;
     # restore the source order so column positions match the extracts.
     first = [c for c, _ in REQUIRED[name] if c in df.columns]

@@ -1 +1 @@
-"""Reports kept current while documents arrive as streams."""
+"""Reports kept current while documents arrive as streams or change in place."""
