@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -125,16 +125,20 @@ def csv_layout(report: str, df: DataFrame, context: DataFrame) -> DataFrame:
     return labelled.select(*cols, "entitas", *PARTITIONS)
 
 
-def write_report_csv(report: str, df: DataFrame, context: DataFrame, root: str) -> str:
+def write_report_csv(report: str, df: DataFrame, context: DataFrame, root: str) -> set[str]:
     """Write one report for every entity in ``df`` below ``<root>/<csv name>``.
 
-    Only the entity folders present in ``df`` are replaced.
+    Only the entity folders present in ``df`` are replaced. Returns the
+    entities that received rows, observed during the write itself (one
+    small set per entity count, no second pass over the report).
     """
     path = f"{root.rstrip('/')}/{CSV_NAMES[report]}"
-    (csv_layout(report, df, context).write.mode("overwrite")
+    written = Observation(f"written_{report}")
+    (csv_layout(report, df, context).observe(written, F.collect_set("source_id").alias("sources"))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy(*PARTITIONS).csv(path))
-    return path
+    return set(written.get.get("sources") or [])
 
 
 def entity_context(ledger: Ledger) -> DataFrame:
@@ -155,28 +159,26 @@ def export_reports(ledger: Ledger, root: str, sources: Iterable[str] | None = No
     scoped = only_sources(ledger, sources)
     context = entity_context(scoped)
     builders = report_frames(scoped)
-    columns = {}
+    columns, present = {}, set()
     for report in (list(reports) if reports is not None else list(CSV_NAMES)):
         frame = builders[report]()
         columns[report] = frame.columns
-        write_report_csv(report, frame, context, root)
-    _fill_empty_folders(spark, context, root, columns)
+        present |= {(report, sid) for sid in write_report_csv(report, frame, context, root)}
+    _fill_empty_folders(spark, context, root, columns, present)
     return columns
 
 
 def _fill_empty_folders(spark: SparkSession, context: DataFrame, root: str,
-                        columns: dict[str, list[str]]) -> None:
+                        columns: dict[str, list[str]], present: set[tuple[str, str]]) -> None:
     # Entities covered by the run whose folder of some report received no
     # rows get a header-only file, replacing whatever an earlier run left.
-    # Only the small manifest and the entity list reach the driver.
-    present = {(r.laporan, r.source_id)
-               for r in report_manifest(spark, root, columns).select("laporan", "source_id").collect()}
-    entities = context.select("source_id", "entitas", "entity_dir").collect()
+    # Only the entity list reaches the driver.
+    entities = context.select("source_id", "entity_dir").collect()
     for report, cols in columns.items():
         header = [CSV_HEADER_NAMES.get(c, c) for c in csv_columns(report, cols)] + ["entitas"]
         schema = StructType([StructField(n, StringType(), True) for n in header])
         for entity in entities:
-            if (CSV_NAMES[report], entity.source_id) in present:
+            if (report, entity.source_id) in present:
                 continue
             folder = (f"{root.rstrip('/')}/{CSV_NAMES[report]}"
                       f"/source_id={partition_folder_value(entity.source_id)}"
