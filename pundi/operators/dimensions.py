@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pundi.functions import entity_folder, entity_label
 from pundi.operators.joins import lookup
-from pundi.sources.schemas import ACCT, CONTRA, CONTRA_NAMES, NAMES, UNIT
+from pundi.sources.ledger import Ledger
+from pundi.sources.schemas import ACCT, CONTRA, CONTRA_NAMES, LEGACY, NAMES, UNIT
 
 # Code lists in ref_kode, by the name of their `jenis`.
 JOURNAL_TYPES = "jurnal"
@@ -59,25 +60,51 @@ def account_dimension(ref_rek90: DataFrame) -> DataFrame:
     return leaf.select(*ACCT, *NAMES, "saldonorm")
 
 
-def with_unit_names(df: DataFrame, ref_unit: DataFrame) -> DataFrame:
+def with_unit_names(df: DataFrame, ref_unit: DataFrame, broadcast: bool = False) -> DataFrame:
     """Add ``kd_unit90`` and ``nm_unit``; NULL keys match NULL keys."""
     units = ref_unit.select("source_id", *UNIT, "kd_unit90", "nm_unit")
-    return lookup(df, units, ["source_id", *UNIT])
+    return lookup(df, units, ["source_id", *UNIT], broadcast=broadcast)
 
 
-def with_account_names(df: DataFrame, dimension: DataFrame, normal_as: str | None = "saldonorm") -> DataFrame:
+def with_account_names(df: DataFrame, dimension: DataFrame, normal_as: str | None = "saldonorm",
+                       broadcast: bool = False) -> DataFrame:
     """Add ``nm_rek90_1..6`` (and the normal side) for the row's ACCT, NULL-safe."""
     cols = [*ACCT, *NAMES] + ([F.col("saldonorm").alias(normal_as)] if normal_as else [])
-    return lookup(df, dimension.select(*cols), ACCT)
+    return lookup(df, dimension.select(*cols), ACCT, broadcast=broadcast)
 
 
-def with_contra_names(df: DataFrame, dimension: DataFrame, normal_as: str = "normal_y") -> DataFrame:
+def with_contra_names(df: DataFrame, dimension: DataFrame, normal_as: str = "normal_y",
+                      broadcast: bool = False) -> DataFrame:
     """Add ``nm_lwn_1..6`` and the normal side of the contra account, NULL-safe."""
     renamed = dimension.select(
         *[F.col(a).alias(c) for a, c in zip(ACCT, CONTRA)],
         *[F.col(n).alias(c) for n, c in zip(NAMES, CONTRA_NAMES)],
         F.col("saldonorm").alias(normal_as))
-    return lookup(df, renamed, CONTRA)
+    return lookup(df, renamed, CONTRA, broadcast=broadcast)
+
+
+# Rows up to which a lookup table is broadcast to every task. The chart,
+# crosswalk and code lists have a fixed size; the unit list grows with the
+# number of entities (about 45 units each), so its bound is checked too.
+MAX_BROADCAST_ROWS = {"ref_rek90": 1_000_000, "ref_rek_mapping": 1_000_000, "ref_kode": 100_000,
+                      "ref_unit": 500_000}
+
+
+def broadcastable(ledger: Ledger, name: str) -> bool:
+    """Whether lookup table ``name`` is small enough to broadcast (a bounded count, cached)."""
+    return ledger.has_at_most(name, MAX_BROADCAST_ROWS[name])
+
+
+def code_lookup(ledger: Ledger, jenis: str, code_col: str, name_col: str) -> DataFrame:
+    """One code list, marked for broadcast when the code table is small."""
+    codes = code_names(ledger.ref_kode, jenis, code_col, name_col)
+    return F.broadcast(codes) if broadcastable(ledger, "ref_kode") else codes
+
+
+def crosswalk(ledger: Ledger) -> DataFrame:
+    """Legacy-to-current account rows, marked for broadcast when small."""
+    rows = ledger.ref_rek_mapping.select(*LEGACY, *ACCT)
+    return F.broadcast(rows) if broadcastable(ledger, "ref_rek_mapping") else rows
 
 
 def code_names(ref_kode: DataFrame, jenis: str, code_col: str, name_col: str) -> DataFrame:

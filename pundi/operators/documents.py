@@ -37,17 +37,18 @@ def journal_line_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.join(lines.select(*JOURNAL_KEY, *LINE_MEASURES), JOURNAL_KEY)
 
 
-def flatten_lines(documents: DataFrame, mapping: DataFrame, keep: list[str]) -> DataFrame:
+def flatten_lines(documents: DataFrame, crosswalk: DataFrame, keep: list[str]) -> DataFrame:
     """One row per detail line of ``rincian`` and per crosswalk row of its code.
 
     A line whose legacy code has no crosswalk row keeps NULL ACCT; a document
     with an empty or NULL ``rincian`` gives one row with NULL LEGACY, ACCT and
     ``nilai``. A code mapped to two accounts counts in full for each, and a
     crosswalk row stored twice counts twice. The crosswalk has a fixed size
-    and is joined on the exact legacy code (NULL matches nothing).
+    and is joined on the exact legacy code (NULL matches nothing);
+    ``crosswalk`` holds LEGACY and ACCT, as from
+    :func:`pundi.operators.dimensions.crosswalk`.
     """
     exploded = documents.select(*keep, F.explode_outer("rincian").alias("_line"))
     lines = exploded.select(*keep, *[F.col("_line")[c].alias(c) for c in LEGACY],
                             F.col("_line")["nilai"].alias("nilai"))
-    crosswalk = mapping.select(*LEGACY, *ACCT)
     return lines.join(crosswalk, LEGACY, "left").select(*keep, *LEGACY, *ACCT, "nilai")

@@ -33,17 +33,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def lookup(df: DataFrame, dim: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, keys: list[str], null_safe: bool = True,
+           broadcast: bool = False) -> DataFrame:
     """Left join ``dim`` onto ``df`` on ``keys``, adding the other columns of ``dim``.
 
     With ``null_safe`` a NULL key matches a NULL key, as an in-memory join
     of collected tables does; otherwise NULL matches nothing. ``dim`` must be
-    unique on ``keys`` so that rows of ``df`` are never repeated.
+    unique on ``keys`` so that rows of ``df`` are never repeated. With
+    ``broadcast`` the lookup is sent to every task, so ``df`` is not
+    shuffled and a key shared by many rows (or NULL on many rows) cannot
+    overload one task; callers set it only for lookups of checked size.
     """
     if not null_safe:
-        return df.join(dim, keys, "left")
+        return df.join(F.broadcast(dim) if broadcast else dim, keys, "left")
     renamed = dim.select(*[F.col(k).alias(f"_lk_{k}") for k in keys],
                          *[c for c in dim.columns if c not in keys])
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b,
                   [df[k].eqNullSafe(renamed[f"_lk_{k}"]) for k in keys])
     return df.join(renamed, cond, "left").drop(*[f"_lk_{k}" for k in keys])

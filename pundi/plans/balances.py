@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pundi.functions import money, net_towards, signed_towards, total
 from pundi.operators import (
     account_dimension,
+    broadcastable,
+    crosswalk,
     current_years,
     in_years,
     journal_line_pairs,
@@ -139,8 +141,7 @@ def budget_rows(ledger: Ledger, years: DataFrame | None,
     rask = ledger.ta_rask_arsip.where(F.col("kd_perubahan") == F.lit(revision))
     if years is not None:
         rask = in_years(rask, years)
-    crosswalk = ledger.ref_rek_mapping.select(*LEGACY, *ACCT)
-    return rask.join(crosswalk, LEGACY).select("source_id", "tahun", *UNIT, *ACCT,
+    return rask.join(crosswalk(ledger), LEGACY).select("source_id", "tahun", *UNIT, *ACCT,
                                                F.col("total").alias("anggaran"))
 
 
@@ -209,7 +210,9 @@ def balance_report_frame(ledger: Ledger, rule: BalanceRule, base: DataFrame | No
         money(opening).alias("saldo_thn_lalu"), money("debet").alias("debet"),
         money("kredit").alias("kredit"), money(closing).alias("saldo_akhir")]
     balances = rows.select(*KEY, *measures)
-    named = with_account_names(with_unit_names(balances, ledger.ref_unit), dimension)
+    named = with_account_names(
+        with_unit_names(balances, ledger.ref_unit, broadcast=broadcastable(ledger, "ref_unit")),
+        dimension, broadcast=broadcastable(ledger, "ref_rek90"))
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", *ACCT, *NAMES, "saldonorm",
                         *[c for c in balances.columns if c not in KEY])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pundi.functions import money, signed_towards, total, zero
-from pundi.operators import spread_outer_join
+from pundi.operators import broadcastable, spread_outer_join
 from pundi.operators.documents import JOURNAL_KEY
 from pundi.plans.balances import movement_rows
 from pundi.sources import Ledger
@@ -78,6 +78,8 @@ def unlabelled_accounts_frame(ledger: Ledger) -> DataFrame:
     counts = refs.groupBy("source_id", *ACCT).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_contra", "n_opening")])
     chart = ledger.ref_rek90.where(F.col("tingkat") == 6).select(*ACCT)
+    if broadcastable(ledger, "ref_rek90"):
+        chart = F.broadcast(chart)
     return counts.join(chart, ACCT, "left_anti").select(*counts.columns)
 
 
@@ -94,7 +96,10 @@ def unmapped_legacy_codes_frame(ledger: Ledger) -> DataFrame:
     refs = budget.unionByName(elements(ledger.ta_spm, "n_payment")).unionByName(
         elements(ledger.ta_sts, "n_deposit"))
     counts = refs.groupBy("source_id", *LEGACY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTS])
-    return counts.join(ledger.ref_rek_mapping.select(*LEGACY), LEGACY, "left_anti").select(*counts.columns)
+    mapped = ledger.ref_rek_mapping.select(*LEGACY)
+    if broadcastable(ledger, "ref_rek_mapping"):
+        mapped = F.broadcast(mapped)
+    return counts.join(mapped, LEGACY, "left_anti").select(*counts.columns)
 
 
 UNIT_SOURCES = ["ta_jurnalsemuaak", "ta_saldo_awalak", "ta_rask_arsip", "ta_spm", "ta_sts", "ta_kontrak"]
@@ -108,6 +113,8 @@ def units_missing_from_reference_frame(ledger: Ledger) -> DataFrame:
         refs = part if refs is None else refs.unionByName(part)
     counts = refs.groupBy("source_id", *UNIT).agg(F.count(F.lit(1)).alias("n_rows"))
     units = ledger.ref_unit.select("source_id", *UNIT)
+    if broadcastable(ledger, "ref_unit"):
+        units = F.broadcast(units)
     return counts.join(units, ["source_id", *UNIT], "left_anti").select(*counts.columns)
 
 

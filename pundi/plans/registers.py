@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from pundi.operators import (
     account_dimension,
-    code_names,
+    broadcastable,
+    code_lookup,
+    crosswalk,
     current_years,
     fiscal_context,
     flatten_lines,
@@ -31,9 +33,10 @@ from pundi.sources.schemas import ACCT, CONTRA, CONTRA_NAMES, MONEY, NAMES, UNIT
 
 
 def _named(df: DataFrame, ledger: Ledger, accounts: bool = True) -> DataFrame:
-    out = with_unit_names(df, ledger.ref_unit)
+    out = with_unit_names(df, ledger.ref_unit, broadcast=broadcastable(ledger, "ref_unit"))
     if accounts:
-        out = with_account_names(out, account_dimension(ledger.ref_rek90), normal_as=None)
+        out = with_account_names(out, account_dimension(ledger.ref_rek90), normal_as=None,
+                                 broadcast=broadcastable(ledger, "ref_rek90"))
     return out
 
 
@@ -46,12 +49,12 @@ DEPOSIT_LINE_COLUMNS = ["source_id", "tahun", "no_sts", *UNIT, "tgl_sts"]
 
 def payment_lines_frame(ledger: Ledger) -> DataFrame:
     """Payment documents flattened to one row per detail line and mapped account."""
-    return flatten_lines(ledger.ta_spm, ledger.ref_rek_mapping, PAYMENT_LINE_COLUMNS)
+    return flatten_lines(ledger.ta_spm, crosswalk(ledger), PAYMENT_LINE_COLUMNS)
 
 
 def deposit_lines_frame(ledger: Ledger) -> DataFrame:
     """Deposit slips flattened to one row per detail line and mapped account."""
-    return flatten_lines(ledger.ta_sts, ledger.ref_rek_mapping, DEPOSIT_LINE_COLUMNS)
+    return flatten_lines(ledger.ta_sts, crosswalk(ledger), DEPOSIT_LINE_COLUMNS)
 
 
 def journal_lines_with_headers_frame(ledger: Ledger) -> DataFrame:
@@ -74,10 +77,10 @@ def disbursement_register_frame(ledger: Ledger) -> DataFrame:
     """
     disbursed = ledger.ta_spm.where(F.col("no_sp2d").isNotNull())
     keep = [c for c in DISBURSEMENT_GROUP if c not in ACCT]
-    lines = flatten_lines(disbursed, ledger.ref_rek_mapping, keep)
+    lines = flatten_lines(disbursed, crosswalk(ledger), keep)
     grouped = lines.groupBy(*DISBURSEMENT_GROUP).agg(F.sum("nilai").cast(MONEY).alias("nilai"))
     cleaned = grouped.withColumn("rek_penerima", strip_punctuation(F.col("rek_penerima")))
-    types = code_names(ledger.ref_kode, PAYMENT_TYPES, "jn_spm", "nm_jn_spm")
+    types = code_lookup(ledger, PAYMENT_TYPES, "jn_spm", "nm_jn_spm")
     named = _named(cleaned.join(types, ["jn_spm"], "left"), ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", "no_sp2d", "tgl_sp2d", *ACCT, *NAMES,
                         "no_spm", "tgl_spm", "nm_jn_spm", "uraian", "nm_penerima", "bank_penerima",
@@ -87,7 +90,7 @@ def disbursement_register_frame(ledger: Ledger) -> DataFrame:
 def deposit_register_frame(ledger: Ledger) -> DataFrame:
     """Deposit slips per unit, account and slip; lines without an amount dropped."""
     keep = ["source_id", *UNIT, "no_sts", "tgl_sts", "keterangan"]
-    lines = flatten_lines(ledger.ta_sts, ledger.ref_rek_mapping, keep).where(F.col("nilai").isNotNull())
+    lines = flatten_lines(ledger.ta_sts, crosswalk(ledger), keep).where(F.col("nilai").isNotNull())
     grouped = lines.groupBy(*keep, *ACCT).agg(F.sum("nilai").cast(MONEY).alias("nilai"))
     named = _named(grouped, ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", "no_sts", "tgl_sts", *ACCT, *NAMES,
@@ -102,9 +105,9 @@ CONTRACT_PAYMENT_COLUMNS = ["source_id", *UNIT, "no_kontrak", "no_spp", "tgl_spp
 def contract_payments_frame(ledger: Ledger) -> DataFrame:
     """Payment requests made against contracts, one row per line and account."""
     docs = ledger.ta_spm.where(F.col("no_kontrak").isNotNull())
-    lines = flatten_lines(docs, ledger.ref_rek_mapping, CONTRACT_PAYMENT_COLUMNS)
+    lines = flatten_lines(docs, crosswalk(ledger), CONTRACT_PAYMENT_COLUMNS)
     lines = lines.withColumn("rek_penerima", strip_punctuation(F.col("rek_penerima")))
-    types = code_names(ledger.ref_kode, INVOICE_TYPES, "jns_tagihan", "nm_tagihan")
+    types = code_lookup(ledger, INVOICE_TYPES, "jns_tagihan", "nm_tagihan")
     named = _named(lines.join(types, ["jns_tagihan"], "left"), ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", *ACCT, *NAMES, "no_kontrak", "no_spp",
                         "tgl_spp", "uraian", "no_spj", "no_tagihan", "tgl_tagihan", "nm_tagihan",
@@ -144,11 +147,13 @@ def journal_register_frame(ledger: Ledger) -> DataFrame:
     years = current_years(ledger.ta_pemda)
     pairs = journal_pairs(in_years(ledger.ta_jurnalsemuaak, years),
                           in_years(ledger.ta_jurnalsemuaak_rinc, years))
-    types = code_names(ledger.ref_kode, JOURNAL_TYPES, "kd_jurnal", "nm_jurnal")
+    types = code_lookup(ledger, JOURNAL_TYPES, "kd_jurnal", "nm_jurnal")
     dimension = account_dimension(ledger.ref_rek90)
-    named = with_unit_names(pairs.join(types, ["kd_jurnal"], "left"), ledger.ref_unit)
-    named = with_account_names(named, dimension, normal_as="normal_x")
-    named = with_contra_names(named, dimension, normal_as="normal_y")
+    small_chart = broadcastable(ledger, "ref_rek90")
+    named = with_unit_names(pairs.join(types, ["kd_jurnal"], "left"), ledger.ref_unit,
+                            broadcast=broadcastable(ledger, "ref_unit"))
+    named = with_account_names(named, dimension, normal_as="normal_x", broadcast=small_chart)
+    named = with_contra_names(named, dimension, normal_as="normal_y", broadcast=small_chart)
     return named.select("source_id", "tahun", *UNIT, "kd_unit90", "nm_unit", "no_bukti", "tgl_bukti",
                         "no_bku", "keterangan", "nm_jurnal", *ACCT, *NAMES, "normal_x", "debet", "kredit",
                         *CONTRA, *CONTRA_NAMES, "normal_y")

@@ -23,6 +23,7 @@ class Ledger:
         self.spark = spark
         self._loader = loader
         self._frames: dict[str, DataFrame] = {}
+        self._small: dict[tuple[str, int], bool] = {}
 
     @classmethod
     def parquet(cls, spark: SparkSession, path: str) -> "Ledger":
@@ -45,6 +46,13 @@ class Ledger:
             self._frames[name] = validate(self._loader(name), name)
         return self._frames[name]
 
+    def has_at_most(self, name: str, max_rows: int) -> bool:
+        """Whether table ``name`` holds at most ``max_rows`` rows (counted once, bounded)."""
+        key = (name, max_rows)
+        if key not in self._small:
+            self._small[key] = self.table(name).limit(max_rows + 1).count() <= max_rows
+        return self._small[key]
+
     def with_table(self, name: str, df: DataFrame) -> "Ledger":
         """A ledger that reads ``df`` for ``name`` and this ledger's tables otherwise."""
         parent = self

@@ -3,7 +3,6 @@
 import csv
 import datetime as dt
 import glob
-import io
 import os
 from decimal import Decimal
 
