@@ -273,6 +273,11 @@ def budget_realisation_rate(spark: SparkSession, path: str) -> DataFrame:
     return budget_realisation_rate_frame(Ledger.parquet(spark, path))
 
 
+def balance_assets_frame_for(ledger: Ledger) -> DataFrame:
+    """The balance-sheet assets report over ``ledger``."""
+    return balance_report_frame(ledger, BALANCE_RULES["balance_assets"])
+
+
 def _report(name: str):
     def run(spark: SparkSession, path: str) -> DataFrame:
         return balance_report_frame(Ledger.parquet(spark, path), BALANCE_RULES[name])

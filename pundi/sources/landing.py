@@ -12,12 +12,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pundi.session import new_shared_folder
 from pundi.sources.ledger import Ledger, canonical_order
-from pundi.sources.schemas import TABLES
+from pundi.sources.schemas import REQUIRED, TABLES
 
 PARTITION_COLUMNS = ["source_id", "tahun"]
 
@@ -57,14 +58,21 @@ def land_tables(ledger: Ledger, root: str, tables: list[str] | None = None) -> d
     return paths
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Read a landed table with ``source_id`` as text and ``tahun`` as an integer.
 
     Partition values are stored in folder names; their types are fixed here
     rather than inferred, so a numeric-looking ``source_id`` keeps its
-    leading zeros.
+    leading zeros. A table landed without rows has no files to read a
+    schema from; with ``table`` given it reads as empty with the table's
+    required columns.
     """
-    inferred = spark.read.parquet(path).schema
+    try:
+        inferred = spark.read.parquet(path).schema
+    except AnalysisException:
+        if table is None:
+            raise
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in REQUIRED[table]))
     fixed = StructType([
         StructField(f.name, StringType(), True) if f.name == "source_id"
         else StructField(f.name, IntegerType(), True) if f.name == "tahun"
@@ -76,7 +84,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def landed_ledger(spark: SparkSession, root: str) -> Ledger:
     """A ledger over tables landed by :func:`land_tables`."""
     base = root.rstrip("/")
-    return Ledger(spark, lambda name: canonical_order(read_landed(spark, f"{base}/{name}.parquet"), name))
+    return Ledger(spark, lambda name: canonical_order(read_landed(spark, f"{base}/{name}.parquet", name), name))
 
 
 def row_counts(ledger: Ledger, tables: list[str] | None = None) -> DataFrame:

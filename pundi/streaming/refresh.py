@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pundi.plans.balances import trial_balance_frame
@@ -43,18 +43,14 @@ def refresh_trial_balance(ledger: Ledger, store: str, sources: Iterable[str]) ->
     if not wanted:
         return
     balance = trial_balance_frame(only_sources(ledger, wanted))
-    (balance.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = Observation("refreshed_sources")
+    (balance.observe(written, F.collect_set(PARTITION).alias("sources"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(store))
-    _empty_partitions(ledger.spark, balance, store, wanted)
-
-
-def _empty_partitions(spark: SparkSession, balance: DataFrame, store: str, wanted: list[str]) -> None:
     # Entities refreshed to no rows at all: replace their old partition by an
     # empty one, since a dynamic overwrite only replaces partitions it writes.
-    stored = read_store(spark, store)
-    present = {r[PARTITION] for r in stored.where(F.col(PARTITION).isin(wanted))
-               .select(PARTITION).distinct().collect()}
-    empty = spark.createDataFrame([], balance.drop(PARTITION).schema)
+    present = set(written.get.get("sources") or [])
+    empty = ledger.spark.createDataFrame([], balance.drop(PARTITION).schema)
     for source_id in wanted:
         if source_id not in present:
             empty.coalesce(1).write.mode("overwrite").parquet(
