@@ -244,6 +244,27 @@ def budget_realisation_rate_frame(ledger: Ledger) -> DataFrame:
     return rows.withColumn("persen", persen)
 
 
+def balance_sheet_equation_frame(ledger: Ledger) -> DataFrame:
+    """Per entity: closing assets against closing liabilities plus equity.
+
+    The three balance-sheet reports summed per entity from the shared
+    aggregate; ``selisih`` is assets minus liabilities minus equity, which
+    is 0 for a balanced ledger.
+    """
+    base = balance_base(ledger, include_budget=False)
+    parts = {}
+    for name in ["balance_assets", "balance_liabilities", "balance_equity"]:
+        rule = BALANCE_RULES[name]
+        opening = F.col("opening_d" if rule.opening_side == "D" else "opening_k")
+        closing = opening + net_towards(F.col("debet"), F.col("kredit"), rule.closing_side)
+        parts[name] = F.when(rule.slice(), closing)
+    totals = base.groupBy("source_id").agg(
+        total(parts["balance_assets"]).alias("aset"),
+        total(parts["balance_liabilities"]).alias("kewajiban"),
+        total(parts["balance_equity"]).alias("ekuitas"))
+    return totals.withColumn("selisih", money(F.col("aset") - F.col("kewajiban") - F.col("ekuitas")))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables
 
@@ -263,6 +284,11 @@ def budget_totals(spark: SparkSession, path: str) -> DataFrame:
     return budget_totals_frame(Ledger.parquet(spark, path))
 
 
+def balance_sheet_equation(spark: SparkSession, path: str) -> DataFrame:
+    """Assets against liabilities plus equity per entity for the current fiscal year."""
+    return balance_sheet_equation_frame(Ledger.parquet(spark, path))
+
+
 def trial_balance(spark: SparkSession, path: str) -> DataFrame:
     """Trial balance of every account per unit for the current fiscal year."""
     return trial_balance_frame(Ledger.parquet(spark, path))
@@ -459,3 +485,15 @@ FROM ({_balance_sql(BALANCE_RULES[name])})""")
 
 
 BUDGET_REALISATION_RATE_SQL = _realisation_sql()
+
+BALANCE_SHEET_EQUATION_SQL = f"""
+WITH a AS (SELECT source_id, sum(saldo_akhir) AS s FROM ({BALANCE_ASSETS_SQL}) GROUP BY ALL),
+l AS (SELECT source_id, sum(saldo_akhir) AS s FROM ({BALANCE_LIABILITIES_SQL}) GROUP BY ALL),
+e AS (SELECT source_id, sum(saldo_akhir) AS s FROM ({BALANCE_EQUITY_SQL}) GROUP BY ALL),
+k AS (SELECT source_id FROM ({_movements_sql()}) UNION SELECT source_id FROM ({_opening_sql()}))
+SELECT k.source_id, coalesce(a.s, 0)::DECIMAL(38,4) AS aset, coalesce(l.s, 0)::DECIMAL(38,4) AS kewajiban,
+       coalesce(e.s, 0)::DECIMAL(38,4) AS ekuitas,
+       (coalesce(a.s, 0) - coalesce(l.s, 0) - coalesce(e.s, 0))::DECIMAL(38,4) AS selisih
+FROM k LEFT JOIN a ON a.source_id = k.source_id LEFT JOIN l ON l.source_id = k.source_id
+LEFT JOIN e ON e.source_id = k.source_id
+"""

@@ -128,13 +128,16 @@ def csv_layout(report: str, df: DataFrame, context: DataFrame) -> DataFrame:
 def write_report_csv(report: str, df: DataFrame, context: DataFrame, root: str) -> set[str]:
     """Write one report for every entity in ``df`` below ``<root>/<csv name>``.
 
-    Only the entity folders present in ``df`` are replaced. Returns the
-    entities that received rows, observed during the write itself (one
-    small set per entity count, no second pass over the report).
+    Only the entity folders present in ``df`` are replaced. Rows are
+    rebalanced on the entity folder first, so each entity gets few files
+    and a large entity is split over several tasks. Returns the entities
+    that received rows, observed during the write itself (a set of at most
+    one id per entity, no second pass over the report).
     """
     path = f"{root.rstrip('/')}/{CSV_NAMES[report]}"
     written = Observation(f"written_{report}")
-    (csv_layout(report, df, context).observe(written, F.collect_set("source_id").alias("sources"))
+    layout = csv_layout(report, df, context).hint("rebalance", *PARTITIONS)
+    (layout.observe(written, F.collect_set("source_id").alias("sources"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy(*PARTITIONS).csv(path))

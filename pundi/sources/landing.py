@@ -22,10 +22,6 @@ from pundi.sources.schemas import REQUIRED, TABLES
 
 PARTITION_COLUMNS = ["source_id", "tahun"]
 
-# Files per landed partition (entity-year); more files let later scans of a
-# large entity-year run in parallel.
-LANDING_FILES_PER_PARTITION = 8
-
 
 def partition_columns(df: DataFrame) -> list[str]:
     """The landing partition columns present in ``df``."""
@@ -37,10 +33,10 @@ def land_tables(ledger: Ledger, root: str, tables: list[str] | None = None) -> d
 
     Tables are validated before anything is written, so a missing or
     mistyped required column fails the whole run. Rows and columns are
-    kept unchanged, repeats included. Within each folder the rows of one
-    partition are clustered into few files by a shuffle on the partition
-    columns plus a spread value, so a large entity-year is split into many
-    files rather than written by one task.
+    kept unchanged, repeats included. Rows are rebalanced on the partition
+    columns before writing: adaptive execution gathers each entity-year into
+    few files, splits a large entity-year over several tasks and files, and
+    merges small ones, so no task writes a file for every entity.
     """
     names = tables or TABLES
     frames = {name: ledger.table(name) for name in names}
@@ -49,9 +45,7 @@ def land_tables(ledger: Ledger, root: str, tables: list[str] | None = None) -> d
         parts = partition_columns(df)
         path = f"{root.rstrip('/')}/{name}.parquet"
         if parts:
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(LANDING_FILES_PER_PARTITION))
-            df.repartition(*[F.col(c) for c in parts], spread).write.mode("overwrite") \
-                .partitionBy(*parts).parquet(path)
+            df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         paths[name] = path

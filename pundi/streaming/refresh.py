@@ -44,7 +44,7 @@ def refresh_trial_balance(ledger: Ledger, store: str, sources: Iterable[str]) ->
         return
     balance = trial_balance_frame(only_sources(ledger, wanted))
     written = Observation("refreshed_sources")
-    (balance.observe(written, F.collect_set(PARTITION).alias("sources"))
+    (balance.hint("rebalance", PARTITION).observe(written, F.collect_set(PARTITION).alias("sources"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(store))
     # Entities refreshed to no rows at all: replace their old partition by an

@@ -15,6 +15,7 @@ QUERIES = {
     "opening_balances": (balances.opening_balances, balances.OPENING_BALANCES_SQL),
     "budget_totals": (balances.budget_totals, balances.BUDGET_TOTALS_SQL),
     "trial_balance": (balances.trial_balance, balances.TRIAL_BALANCE_SQL),
+    "balance_sheet_equation": (balances.balance_sheet_equation, balances.BALANCE_SHEET_EQUATION_SQL),
     "budget_realisation_rate": (balances.budget_realisation_rate, balances.BUDGET_REALISATION_RATE_SQL),
     "payment_lines": (registers.payment_lines, registers.PAYMENT_LINES_SQL),
     "deposit_lines": (registers.deposit_lines, registers.DEPOSIT_LINES_SQL),
