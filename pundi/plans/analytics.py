@@ -253,7 +253,7 @@ def journal_amount_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests. The approximate views have none; their
+# The same results stated in SQL (DuckDB), for tests. The approximate views have none; their
 # tests compare with exact counts and ranks instead.
 
 _PAIRS_SQL = """

@@ -327,7 +327,7 @@ operating_deficit = _report("operating_deficit")
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names), used
+# The same results stated in SQL (DuckDB, tables registered as views under their names), used
 # by the tests as an independent statement of each result. It is written in
 # the full-join form: each input aggregated on its own, then aligned on the
 # union of keys with NULL-safe equality.

@@ -175,7 +175,7 @@ def _fill_empty_folders(spark: SparkSession, context: DataFrame, root: str,
                         columns: dict[str, list[str]], present: set[tuple[str, str]]) -> None:
     # Entities covered by the run whose folder of some report received no
     # rows get a header-only file, replacing whatever an earlier run left.
-    # Only the entity list reaches the driver.
+    # Only the entity list is collected.
     entities = context.select("source_id", "entity_dir").collect()
     for report, cols in columns.items():
         header = [CSV_HEADER_NAMES.get(c, c) for c in csv_columns(report, cols)] + ["entitas"]

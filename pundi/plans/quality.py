@@ -226,7 +226,7 @@ def opening_balance_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests.
+# The same results stated in SQL (DuckDB), for tests.
 
 _ACCT_SQL = "kd_rek90_1, kd_rek90_2, kd_rek90_3, kd_rek90_4, kd_rek90_5, kd_rek90_6"
 _KEY_JOIN = "l.source_id = h.source_id AND l.tahun = h.tahun AND l.no_bukti = h.no_bukti"

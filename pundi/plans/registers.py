@@ -214,7 +214,7 @@ def journal_register(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), an independent statement of each register for tests.
+# Each register stated independently in SQL (DuckDB), for tests.
 
 _ACCT_SQL = ["kd_rek90_1", "kd_rek90_2", "kd_rek90_3", "kd_rek90_4", "kd_rek90_5", "kd_rek90_6"]
 _UNIT_SQL = ["kd_urusan", "kd_bidang", "kd_unit"]

@@ -84,7 +84,7 @@ def posted_summary_formatted(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests.
+# The same results stated in SQL (DuckDB), for tests.
 
 
 def _posted_sql(where: str) -> str:
