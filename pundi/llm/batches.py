@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +15,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold kept out of learning, by the CRC-32 of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def free_name(frame: DataFrame, wish: str) -> str:
     """``wish``, lengthened until no column of ``frame`` has that name (names ignore case)."""
     taken = {c.lower() for c in frame.columns}
