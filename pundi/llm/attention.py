@@ -3,8 +3,8 @@
 A text is scored in windows of ``WINDOW`` tokens that overlap by
 ``CONTEXT``: each token is predicted once, from all tokens of its window
 before it. Windows of many texts are computed as one masked batch. The
-frequent classes and a gate to all others share one softmax; a second one
-chooses among the others and is computed only where one of them occurs.
+frequent classes and a gate to all others share one softmax; the others have
+softmaxes of their own, computed only where one of them occurs.
 """
 
 from __future__ import annotations
@@ -16,28 +16,35 @@ import numpy as np
 WINDOW, CONTEXT = 32, 8
 STRIDE = WINDOW - CONTEXT
 BATCH = 64
-#: Classes in the first softmax, besides the gate.
-HEAD = 127
+#: Classes, most frequent first, are cut here into levels; each but the last has a gate to the next.
+CUTS = (63, 191, 447)
 #: What query position may see: keys up to itself.
 FUTURE = np.triu(np.full((STRIDE, WINDOW), -1e9, np.float32), CONTEXT + 1)
 
 Weights = dict[str, np.ndarray]
 
 
-def new_weights(class_counts: np.ndarray, width: int = 16, hidden: int = 32, seed: int = 1) -> Weights:
+def spans(n_classes: int) -> list[tuple[int, int]]:
+    """First class of each level, and the one after its last."""
+    cuts = [0, *(cut for cut in CUTS if cut < n_classes - 1), n_classes]
+    return list(zip(cuts, cuts[1:]))
+
+
+def new_weights(class_counts: np.ndarray, width: int = 16, hidden: int = 24, seed: int = 1) -> Weights:
     """Random weights; outputs start at the classes' frequencies, most frequent first.
 
     Inputs add a start and a padding class.
     """
     random = np.random.default_rng(seed)
     counts = class_counts + 1.0
-    head, tail = np.append(counts[:HEAD], counts[HEAD:].sum() + 1), counts[HEAD:]
+    levels = {f"level{k}": np.append(counts[low:high], counts[high:].sum() if high < len(counts) else [])
+              for k, (low, high) in enumerate(spans(len(counts)))}
     shapes = {"token": (len(counts) + 2, width), "place": (WINDOW, width), "query": (width, width),
               "key": (width, width), "value": (width, width), "own": (width, hidden), "seen": (width, hidden),
-              "shift": (hidden,), "head": (hidden, len(head)), "tail": (hidden, len(tail))}
+              "shift": (hidden,)} | {name: (hidden, len(known)) for name, known in levels.items()}
     weights = {name: random.normal(0, 0.3 if name == "token" else shape[0] ** -0.5, shape).astype(np.float32)
                for name, shape in shapes.items()}
-    for name, known in (("head", head), ("tail", tail)):
+    for name, known in levels.items():
         weights[name] *= 0.1
         weights[f"{name}_bias"] = np.log(known / known.sum()).astype(np.float32)
     return weights
@@ -83,10 +90,14 @@ def chosen_log(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def log_chances(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log-probability of every target; zero past the end of a text."""
     inner, targets = flat(forward(weights, inputs)[-1]), targets.ravel()
-    result = chosen_log(inner @ weights["head"] + weights["head_bias"], np.minimum(targets, HEAD))
-    rare = np.flatnonzero(targets >= HEAD)
-    result[rare] += chosen_log(inner[rare] @ weights["tail"] + weights["tail_bias"], targets[rare] - HEAD)
-    return np.where(targets >= 0, result, 0)
+    result = np.zeros(len(targets), inner.dtype)
+    rows = np.flatnonzero(targets >= 0)
+    for k, (low, high) in enumerate(spans(len(weights["token"]) - 2)):
+        scores = inner[rows] @ weights[f"level{k}"]
+        scores += weights[f"level{k}_bias"]
+        result[rows] += chosen_log(scores, np.minimum(targets[rows], high) - low)
+        rows = rows[targets[rows] >= high]
+    return result
 
 
 def flat(values: np.ndarray) -> np.ndarray:
@@ -108,14 +119,14 @@ def slopes(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights
     """Gradient of the mean negative log-probability of the targets."""
     states, last, query, key, value, focus, seen, inner = forward(weights, inputs)
     targets, hidden = targets.ravel(), flat(inner)
-    total = max(1, (targets >= 0).sum())
-    head = softmax_slope(hidden @ weights["head"] + weights["head_bias"], np.minimum(targets, HEAD), total)
-    head[targets < 0] = 0
-    rare = np.flatnonzero(targets >= HEAD)
-    tail = softmax_slope(hidden[rare] @ weights["tail"] + weights["tail_bias"], targets[rare] - HEAD, total)
-    found = {"head": hidden.T @ head, "head_bias": head.sum(0), "tail": hidden[rare].T @ tail, "tail_bias": tail.sum(0)}
-    back = head @ weights["head"].T
-    back[rare] += tail @ weights["tail"].T
+    found, back, rows = {}, np.zeros_like(hidden), np.flatnonzero(targets >= 0)
+    total = max(1, len(rows))
+    for k, (low, high) in enumerate(spans(len(weights["token"]) - 2)):
+        slope = softmax_slope(hidden[rows] @ weights[f"level{k}"] + weights[f"level{k}_bias"],
+                              np.minimum(targets[rows], high) - low, total)
+        found |= {f"level{k}": hidden[rows].T @ slope, f"level{k}_bias": slope.sum(0)}
+        back[rows] += slope @ weights[f"level{k}"].T
+        rows = rows[targets[rows] >= high]
     back = back.reshape(inner.shape) * (inner > 0)
     found |= {"shift": flat(back).sum(0), "own": flat(last).T @ flat(back), "seen": flat(seen).T @ flat(back)}
     of_seen = back @ weights["seen"].T

@@ -26,7 +26,7 @@ from pundi.llm.packing import default_ranks_file, load_encoder
 from pundi.session import ensure_checkpoint_dir
 
 #: Token classes of the attention model, the shared one included.
-CLASSES = 640
+CLASSES = 1024
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 200_000
 #: Longest frequent word in bytes, so that the held counts have a size bound.
