@@ -11,6 +11,7 @@ bounded vocabulary and one total per domain.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -23,6 +24,11 @@ from pundi.session import ensure_checkpoint_dir
 TARGETS = {"plain": 0.98, "toxic": 0.02}
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def words_of(text: Column) -> Column:
     """Lower-cased words of a text, without white space and ASCII punctuation."""
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda word: word != "")
@@ -39,18 +45,15 @@ class DomainModel:
 
     def posteriors(self, words: Column) -> Column:
         """Array of the domains' posteriors, in the order of ``domains``."""
-        if self.words:
-            found = F.array_intersect(words, F.array(*map(F.lit, self.words)))
-            scores = []
-            for base, weights in zip(self.base, self.weights):
-                table = F.map_from_arrays(F.array(*map(F.lit, self.words)), F.array(*map(F.lit, weights)))
-                scores.append(F.aggregate(found, F.lit(base), lambda total, word: total + F.element_at(table, word)))
-            scores = F.array(*scores)
-        else:
-            scores = F.array(*map(F.lit, self.base))
-        odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
-        total = F.aggregate(odds, F.lit(0.0), lambda sum_, value: sum_ + value)
-        return F.transform(odds, lambda value: F.round(value / total, 6))
+        known = F.array(*map(F.lit, self.words)) if self.words else F.array().cast("array<string>")
+        found = F.array_intersect(words, known)
+        tables = [F.map_from_arrays(known, F.array(*map(F.lit, weights)).cast("array<double>")) for weights in self.weights]
+        scores = bind(found, lambda present: F.array(*(
+            F.aggregate(present, F.lit(base), lambda total, word: total + F.element_at(table, word))
+            for base, table in zip(self.base, tables))))
+        odds = bind(scores, lambda all_: bind(F.array_max(all_), lambda top: F.transform(all_, lambda x: F.exp(x - top))))
+        return bind(odds, lambda all_: bind(F.aggregate(all_, F.lit(0.0), lambda total, x: total + x), lambda total:
+                                            F.transform(all_, lambda x: F.round(x / total, 6))))
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, domains: tuple[str, ...], id_column: str, text_column: str,
@@ -66,7 +69,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: tuple[str, ...],
     texts = docs.select(F.col(id_column).alias("doc_id"), words_of(F.col(text_column)).alias("words"))
     known = texts.join(F.broadcast(picked), "doc_id").select("domain", F.array_distinct("words").alias("words"))
     counted = (known.select("domain", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
-               .groupBy("word").pivot("domain", list(domains)).count().na.fill(0))
+               .groupBy("word").pivot("domain", list(domains)).count().na.fill(0).checkpoint())
     sizes = counted.filter("word = ''").first()
     n_docs = [sizes[domain] if sizes else 0 for domain in domains]
     total = max(sum(n_docs), 1)
@@ -114,9 +117,9 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float, max_ste
     return steps
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
-                 text_column: str = "text", max_rate: float = 1.0) -> tuple[Column, Column, Column]:
-    """Columns over ``docs``: token count, domain posteriors (in the order of ``targets``) and rate.
+def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
+                   text_column: str = "text", max_rate: float = 1.0) -> Column:
+    """Column over ``docs`` with ``n_tokens``, ``posteriors`` (in the order of ``targets``) and ``rate``.
 
     The target of a domain is its share of all tokens in ``docs``. Rates stay
     within 0 and ``max_rate``, so a domain with too few tokens falls short
@@ -126,29 +129,32 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     """
     ensure_checkpoint_dir(docs.sparkSession)
     model = fit_domains(docs, labelled, tuple(targets), id_column, text_column)
-    words = words_of(F.col(text_column))
-    n_tokens, posteriors = F.size(words).cast("long"), model.posteriors(words)
-    members = (docs.select(words.alias("words"))
-               .select(F.size("words").cast("long").alias("n_tokens"), model.posteriors(F.col("words")).alias("posteriors"))
-               .groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")).checkpoint())
-    steps = fit_rates(members, list(targets.values()), max_rate)
-    return n_tokens, posteriors, rate_of(posteriors, steps, max_rate)
+
+    def facts(steps: list[list[float]]) -> Column:
+        return bind(words_of(F.col(text_column)), lambda words: bind(model.posteriors(words), lambda posteriors: F.struct(
+            F.size(words).cast("long").alias("n_tokens"), posteriors.alias("posteriors"),
+            rate_of(posteriors, steps, max_rate).alias("rate"))))
+
+    members = (docs.select(facts([]).alias("facts")).groupBy("facts.posteriors")
+               .agg(F.sum("facts.n_tokens").alias("n_tokens")).checkpoint())
+    return facts(fit_rates(members, list(targets.values()), max_rate))
 
 
-def copies_of(rate: Column, *key: str) -> Column:
-    """Whole number of uses with mean ``rate``; the fraction is drawn from a hash of ``key``."""
-    return F.floor(rate + F.pmod(F.xxhash64(*key), F.lit(1 << 30)) / float(1 << 30)).cast("int")
+def copies_of(rate: Column, id_column: str, digest: Column) -> Column:
+    """Whole number of uses with mean ``rate``; the fraction is drawn from a hash of id and text digest."""
+    drawn = F.pmod(F.xxhash64(F.col(id_column), digest), F.lit(1 << 30)) / float(1 << 30)
+    return F.floor(rate + drawn).cast("int")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
         text_column: str = "text", max_rate: float = 1.0) -> DataFrame:
     """``docs`` with every row repeated, kept or left out by its rate; columns stay as they were.
 
-    Rows that repeat share a draw. Nulls and empty tables: see ``mixing_rates``.
+    Rows that repeat share a draw. Nulls and empty tables: see ``document_rates``.
     """
-    _, _, rate = mixing_rates(docs, labelled, targets, id_column, text_column, max_rate)
+    facts = document_rates(docs, labelled, targets, id_column, text_column, max_rate)
     turn = free_name(docs, "turn")
-    uses = copies_of(rate, id_column, text_column)
+    uses = copies_of(facts["rate"], id_column, F.xxhash64(text_column))
     return docs.withColumn(turn, F.explode(F.array_repeat(F.lit(1), uses))).drop(turn)
 
 
@@ -161,7 +167,7 @@ def toxicity_domains(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens, domain posteriors, rate and number of uses of every document, towards 2% toxic tokens."""
     docs = read_table(spark, folder, "documents")
-    n_tokens, posteriors, rate = mixing_rates(docs, toxicity_domains(spark, folder), TARGETS)
-    return (docs.select("doc_id", "text", n_tokens.alias("n_tokens"), posteriors.alias("posteriors"), rate.alias("rate"))
-            .select("doc_id", "n_tokens", *(F.col("posteriors")[k].alias(f"p_{name}") for k, name in enumerate(TARGETS)),
-                    "rate", copies_of(F.col("rate"), "doc_id", "text").alias("n_uses")))
+    facts = document_rates(docs, toxicity_domains(spark, folder), TARGETS)
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), facts.alias("facts")).select(
+        "doc_id", "facts.n_tokens", *(F.col("facts.posteriors")[k].alias(f"p_{name}") for k, name in enumerate(TARGETS)),
+        "facts.rate", copies_of(F.col("facts.rate"), "doc_id", F.col("digest")).alias("n_uses"))
