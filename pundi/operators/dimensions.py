@@ -40,8 +40,14 @@ def current_years(ta_pemda: DataFrame, offset: int = 0) -> DataFrame:
 
 
 def in_years(df: DataFrame, years: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``(source_id, tahun)`` is one of ``years``."""
-    return df.join(years, ["source_id", "tahun"], "left_semi")
+    """Rows of ``df`` whose ``(source_id, tahun)`` is one of ``years``.
+
+    The few distinct years are fetched first and filter the scan as
+    literals, so a copy partitioned by year only reads those folders; the
+    join then picks each entity's own year.
+    """
+    wanted = sorted(row["tahun"] for row in years.select("tahun").distinct().collect() if row["tahun"] is not None)
+    return df.where(F.col("tahun").isin(wanted)).join(years, ["source_id", "tahun"], "left_semi")
 
 
 def account_dimension(ref_rek90: DataFrame) -> DataFrame:

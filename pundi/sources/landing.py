@@ -59,12 +59,12 @@ def read_landed(spark: SparkSession, path: str, table: str | None = None) -> Dat
     rather than inferred, so a numeric-looking ``source_id`` keeps its
     leading zeros. A table landed without rows has no files to read a
     schema from; with ``table`` given it reads as empty with the table's
-    required columns.
+    required columns. A missing folder is an error.
     """
     try:
         inferred = spark.read.parquet(path).schema
-    except AnalysisException:
-        if table is None:
+    except AnalysisException as error:
+        if table is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in REQUIRED[table]))
     fixed = StructType([

@@ -83,3 +83,23 @@ def test_nest_details_builds_line_lists(spark):
                                                       ["kd_rek_1", "nilai"]).collect()}
     assert sorted(x.nilai for x in out["M1"]) == [2, 3]
     assert out["M2"] is None
+
+
+def test_missing_landing_fails_and_empty_table_reads_as_empty(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "tables"), {"ta_pemda": [{"source_id": "007", "tahun": 2021, "nm_pemda": "Kota A"}]})
+    root = str(tmp_path / "landed")
+    land_tables(Ledger.parquet(spark, folder), root)
+    assert landed_ledger(spark, root).ta_jurnalsemuaak.count() == 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        landed_ledger(spark, str(tmp_path / "nowhere")).ta_jurnalsemuaak
+
+
+def test_fiscal_year_prunes_landed_folders(spark, tmp_path, odd):
+    from pundi.plans.balances import journal_movements
+
+    root = str(tmp_path / "landed")
+    land_tables(Ledger.parquet(spark, odd), root)
+    plan = journal_movements(spark, root)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "PartitionFilters" in line and "debet" in line]
+    assert scans and all("tahun" in line.split("PartitionFilters")[1].split("PushedFilters")[0] and (
+        " IN " in line or "= 20" in line) for line in scans)
