@@ -18,7 +18,8 @@ RANKS = packing.default_ranks_file()
 SCHEMA = "doc_id long, text string, source string, row string, word string"
 # Made-up insults and plain words stand in for real text.
 PLAIN = "river stone paper window garden market bridge letter summer winter table music".split()
-RUDE = ["blockheadish", "blockheaded", "nitwitty", "nitwittish"]
+RUDE = ("blockhead", "nitwit")
+ENDINGS = ("ish", "y", "ed", "er", "ing", "s")
 
 
 def sentences(seed: int, n: int) -> str:
@@ -205,10 +206,12 @@ def test_mixing_meets_targets(spark, docs, nothing):
 
 
 def test_toxicity_on_held_out_forms(docs, nothing):
-    train = [sentences(k, 60) + (f" {RUDE[k % 2 * 2]} " + sentences(k + 500, 60) if k % 4 < 2 else "") for k in range(200)]
-    model = toxicity.train(train, [int(k % 4 < 2) for k in range(200)])
+    train = [sentences(k, 60) + (f" {RUDE[k % 2]}{ENDINGS[k % 6]} " + sentences(k + 500, 60) if k % 4 < 2 else "")
+             for k in range(300)]
+    model = toxicity.train(train, [int(k % 4 < 2) for k in range(300)])
     for k in range(20):
-        assert model.score(sentences(k + 900, 100) + f" {RUDE[k % 2 * 2 + 1]} " + sentences(k, 50)) >= 0.7
+        unseen = RUDE[k % 2] + ("ness", "ly")[k // 2 % 2]
+        assert model.score(f"{sentences(k + 900, 100)} {unseen} {sentences(k, 50)}") >= 0.7
         assert model.score(sentences(k + 900, 150)) < 0.7
     assert toxicity.score_documents(docs, model).count() == docs.count()
     assert toxicity.score_documents(nothing, model).count() == 0
