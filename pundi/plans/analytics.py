@@ -149,7 +149,8 @@ def duplicate_payment_candidates_frame(ledger: Ledger, days: int = DUPLICATE_WIN
     exact day difference is checked afterwards. Candidate pairs are limited
     to documents a few weeks apart, never all documents of one payee.
     """
-    doc = F.struct(F.col("tgl_sp2d"), strip_punctuation(F.col("rek_penerima")).alias("rekening"),
+    # Stored copies of a document may differ; one with a date is preferred.
+    doc = F.struct(F.col("tgl_sp2d").isNull().alias("undated"), F.col("tgl_sp2d"), strip_punctuation(F.col("rek_penerima")).alias("rekening"),
                    lines_total(F.col("rincian")).alias("nilai"))
     docs = (_disbursed(ledger).groupBy("source_id", "tahun", "no_spm").agg(F.min(doc).alias("d"))
             .select("source_id", "tahun", "no_spm", "d.*")
@@ -370,7 +371,7 @@ WITH docs AS (
   SELECT DISTINCT ON (source_id, tahun, no_spm) source_id, tahun, no_spm, tgl_sp2d,
          {_CLEAN_SQL} AS rekening, {_DOC_TOTAL_SQL}::DECIMAL(38,4) AS nilai
   FROM ta_spm WHERE no_sp2d IS NOT NULL
-  ORDER BY source_id, tahun, no_spm, tgl_sp2d NULLS FIRST, rekening NULLS FIRST, nilai NULLS FIRST)
+  ORDER BY source_id, tahun, no_spm, tgl_sp2d NULLS LAST, rekening NULLS FIRST, nilai NULLS FIRST)
 SELECT a.source_id, a.rekening, a.nilai, a.tahun AS tahun_a, a.no_spm AS no_spm_a,
        b.tahun AS tahun_b, b.no_spm AS no_spm_b,
        abs(date_diff('day', a.tgl_sp2d::DATE, b.tgl_sp2d::DATE))::INTEGER AS hari

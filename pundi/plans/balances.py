@@ -18,6 +18,8 @@ is on a tenth of all lines) is collapsed before the shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,18 +229,19 @@ def trial_balance_frame(ledger: Ledger) -> DataFrame:
 
 
 def budget_realisation_rate_frame(ledger: Ledger) -> DataFrame:
-    """Budget against realisation for the five budget reports, with a percentage."""
-    base = balance_base(ledger, include_budget=True)
-    parts = []
+    """Budget against realisation for the five budget reports, with a percentage.
+
+    The reports cover disjoint accounts, so one pass over the shared
+    aggregate names each row's report.
+    """
+    laporan, realisasi = F.lit(None).cast("string"), F.lit(None)
     for name in BUDGET_REPORTS:
         rule = BALANCE_RULES[name]
-        net = net_towards(F.col("debet"), F.col("kredit"), rule.closing_side)
-        parts.append(base.where(rule.slice()).select(
-            F.lit(name).alias("laporan"), *KEY, money("anggaran").alias("anggaran"),
-            money(net).alias("realisasi")))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
+        laporan = F.when(rule.slice(), F.lit(name)).otherwise(laporan)
+        realisasi = F.when(rule.slice(), net_towards(F.col("debet"), F.col("kredit"), rule.closing_side)).otherwise(realisasi)
+    slices = reduce(or_, (BALANCE_RULES[name].slice() for name in BUDGET_REPORTS))
+    rows = balance_base(ledger, include_budget=True).where(slices).select(
+        laporan.alias("laporan"), *KEY, money("anggaran").alias("anggaran"), money(realisasi).alias("realisasi"))
     persen = F.when(F.col("anggaran") != 0,
                     F.lit(100.0) * F.col("realisasi").cast("double") / F.col("anggaran").cast("double"))
     return rows.withColumn("persen", persen)

@@ -235,15 +235,16 @@ def report_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_export_rerun(spark: SparkSession, path: str) -> DataFrame:
-    """Export every entity, then rerun the export over the same folder.
+    """Export every entity, then rerun every second one over the same folder.
 
-    The rerun replaces each entity's files rather than adding to them, so
-    the manifest after it equals that of a single run.
+    The rerun replaces the files of its entities rather than adding to them
+    and leaves the others alone, so the manifest equals that of a single run.
     """
     root = new_shared_folder(spark, "export")
     ledger = Ledger.parquet(spark, path)
-    export_reports(ledger, root)
     columns = export_reports(ledger, root)
+    entities = sorted(row["source_id"] for row in ledger.ta_pemda.select("source_id").distinct().collect())
+    export_reports(ledger, root, sources=entities[::2])
     return report_manifest(spark, root, columns)
 
 

@@ -46,3 +46,10 @@ def test_journal_register_names_come_from_broadcasts(spark):
 def test_top_payees_limits_groups_before_the_window(spark):
     plan = _plan(analytics.top_payees(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_realisation_rate_reads_the_journal_once(spark, odd):
+    from pundi.plans.balances import budget_realisation_rate
+
+    plan = budget_realisation_rate(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("debet#") and sum("Relation" in line and "debet" in line for line in plan.splitlines()) == 1
