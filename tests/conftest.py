@@ -10,6 +10,7 @@ def spark():
     builder = (SparkSession.builder.master("local[*]").appName("pundi-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.maxMetadataStringLength", "5000")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
