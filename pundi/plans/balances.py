@@ -106,20 +106,22 @@ BUDGET_REPORTS = [name for name, rule in BALANCE_RULES.items() if rule.budget]
 # Inputs, as unaggregated rows
 
 
-def movement_rows(ledger: Ledger, years: DataFrame | None) -> DataFrame:
+def movement_rows(ledger: Ledger, years: DataFrame | None, header_columns: tuple[str, ...] = ()) -> DataFrame:
     """Journal line amounts with their header's unit, closing journals excluded.
 
+    ``header_columns`` names further columns to take from the header.
+
     ``years`` restricts ``(source_id, tahun)``; both sides are filtered before
     the join so only the wanted years are shuffled. Headers without lines add
     nothing; every header-line pair counts.
     """
     headers = without_closing_journals(ledger.ta_jurnalsemuaak).select(
-        "source_id", "tahun", "no_bukti", *UNIT)
+        "source_id", "tahun", "no_bukti", *UNIT, *header_columns)
     lines = ledger.ta_jurnalsemuaak_rinc
     if years is not None:
         headers, lines = in_years(headers, years), in_years(lines, years)
     pairs = journal_line_pairs(headers, lines)
-    return pairs.select("source_id", "tahun", *UNIT, *ACCT, "debet", "kredit")
+    return pairs.select("source_id", "tahun", *UNIT, *ACCT, *header_columns, "debet", "kredit")
 
 
 def opening_rows(ledger: Ledger, years: DataFrame | None) -> DataFrame:

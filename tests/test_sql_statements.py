@@ -2,7 +2,7 @@
 
 import pytest
 
-from pundi.plans import analytics, balances, quality, registers, summaries
+from pundi.plans import analytics, balances, books, quality, registers, summaries
 from pundi.sources import landing
 from tests.helpers import assert_same_rows, data_dir
 
@@ -35,6 +35,9 @@ for _name in ["monthly_unit_spending", "monthly_cash_position", "contract_paymen
               "pending_payment_orders", "payee_totals", "top_payees", "budget_revision_history",
               "posting_status_summary", "consolidated_level3_totals", "duplicate_payment_candidates"]:
     QUERIES[_name] = (getattr(analytics, _name), getattr(analytics, _name.upper() + "_SQL"))
+for _name in ["general_ledger", "cash_flow_statement", "budget_availability", "document_ledger_reconciliation",
+              "entity_report_summary"]:
+    QUERIES[_name] = (getattr(books, _name), getattr(books, _name.upper() + "_SQL"))
 for _name in ["unbalanced_journal_documents", "orphan_journal_lines", "journal_headers_without_lines",
               "duplicate_journal_headers", "unlabelled_accounts", "unmapped_legacy_codes",
               "units_missing_from_reference", "late_dated_journal_entries", "invalid_side_flags",
