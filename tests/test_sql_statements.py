@@ -3,7 +3,7 @@
 import pytest
 
 from pundi.plans import analytics, balances, books, quality, registers, summaries
-from pundi.sources import landing
+from pundi.sources import entity_databases, landing
 from tests.helpers import assert_same_rows, data_dir
 
 QUERIES = {
@@ -38,6 +38,8 @@ for _name in ["monthly_unit_spending", "monthly_cash_position", "contract_paymen
 for _name in ["general_ledger", "cash_flow_statement", "budget_availability", "document_ledger_reconciliation",
               "entity_report_summary"]:
     QUERIES[_name] = (getattr(books, _name), getattr(books, _name.upper() + "_SQL"))
+for _name in ["source_layout_import", "disbursements_by_own_chart", "lookup_conflicts"]:
+    QUERIES[_name] = (getattr(entity_databases, _name), getattr(entity_databases, _name.upper() + "_SQL"))
 for _name in ["unbalanced_journal_documents", "orphan_journal_lines", "journal_headers_without_lines",
               "duplicate_journal_headers", "unlabelled_accounts", "unmapped_legacy_codes",
               "units_missing_from_reference", "late_dated_journal_entries", "invalid_side_flags",
