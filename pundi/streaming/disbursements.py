@@ -3,15 +3,14 @@
 A streaming aggregate keeps, per entity, day, year and document number, the
 running number of stored rows and their amount. In update mode each
 micro-batch receives only the documents it changed, with their new running
-values, and writes them as its own partition of a log. The daily totals are
-read from the log by taking each document's latest values and summing per
-day, so a document counts once however many copies arrive, while every
-copy's amount counts.
+values, and adds them to a log that is folded into a snapshot every
+``SNAPSHOT_EVERY`` batches. The daily totals take each document's latest
+values and sum them per day, so a document counts once however many copies
+arrive, while every copy's amount counts.
 
 No watermark is set, so late documents for earlier days still count; the
-state holds one small row per document and day. A rerun of a micro-batch
-rewrites the same partition, and the checkpoint holds offsets and state, so
-a restart counts no row twice.
+state holds one small row per document and day. The checkpoint holds offsets
+and state, so a restart counts no row twice.
 """
 
 from __future__ import annotations
@@ -21,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pundi.functions import lines_total, money, total
+from pundi.streaming import store
 
 DOCUMENT = ["source_id", "tanggal", "tahun", "no_spm"]
-BATCH_COLUMN = "batch_id"
+SNAPSHOT_EVERY = 50
 
 
 def disbursed_documents(payments: DataFrame) -> DataFrame:
@@ -38,17 +38,20 @@ def document_totals(payments: DataFrame) -> DataFrame:
     return disbursed_documents(payments).groupBy(*DOCUMENT).agg(total("nilai").alias("nilai"))
 
 
-def _write_batch(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-    return write
+def latest_totals(rows: DataFrame) -> DataFrame:
+    """Each document's values of the last batch that changed it."""
+    return rows.groupBy(*DOCUMENT).agg(F.max_by("nilai", store.BATCH).alias("nilai"))
 
 
 def start_disbursements(payments: DataFrame, output: str, checkpoint: str,
-                        available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = False, processing_time: str | None = None,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the query over the streaming DataFrame ``payments``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.add_batch(batch, batch_id, output, latest_totals, snapshot_every)
+
     writer = (document_totals(payments).writeStream
-              .foreachBatch(_write_batch(output))
+              .foreachBatch(write)
               .option("checkpointLocation", checkpoint)
               .outputMode("update"))
     if available_now:
@@ -65,7 +68,5 @@ def daily_totals(documents: DataFrame) -> DataFrame:
 
 
 def current_daily_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The daily totals so far, from each document's latest values in the log."""
-    log = spark.read.parquet(output)
-    latest = log.groupBy(*DOCUMENT).agg(F.max_by("nilai", BATCH_COLUMN).alias("nilai"))
-    return daily_totals(latest)
+    """The daily totals so far, from each document's latest values."""
+    return daily_totals(latest_totals(store.read_rows(spark, output)))

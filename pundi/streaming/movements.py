@@ -4,14 +4,14 @@ Headers and lines are two streams joined on the exact document key with
 Spark's stream-stream inner join. The join keeps both sides in its state
 store, so a line that arrives before its header is matched when the header
 comes, and every header-line pair is emitted exactly once, in the micro-batch
-in which its later half arrives. Each micro-batch sums its new pairs per unit
-and account and writes them as the batch's own partition of a delta table;
-the current movements are the sum over all partitions.
+in which its later half arrives. Each micro-batch adds its new pairs to the
+table of totals per year, unit and account and writes that table anew.
 
-A rerun of a micro-batch after a failure rewrites the same partition, and the
-checkpoint holds the stream offsets and the join state, so a restart counts
-no line twice. No watermark is set: journals are corrected long after their
-date, and any line still has to meet its header.
+All fiscal years are kept and the current one is chosen on reading, so an
+entity that moves on to a new year needs no new stream. The checkpoint holds
+the stream offsets and the join state, so a restart counts no line twice. No
+watermark is set: journals are corrected long after their date, and any line
+still has to meet its header.
 """
 
 from __future__ import annotations
@@ -21,46 +21,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pundi.functions import total
-from pundi.operators import broadcast_if_small, current_years, without_closing_journals
+from pundi.operators import current_years, in_years, without_closing_journals
 from pundi.operators.documents import JOURNAL_KEY
 from pundi.sources.schemas import ACCT, UNIT
+from pundi.streaming import store
 
 KEY = ["source_id", *UNIT, *ACCT]
-BATCH_COLUMN = "batch_id"
-# Entities at most for which the fiscal years are broadcast into the streams.
-MAX_BROADCAST_ENTITIES = 200_000
 
 
-def movement_pairs(headers: DataFrame, lines: DataFrame, ta_pemda: DataFrame) -> DataFrame:
-    """Streamed header-line pairs of each entity's fiscal year, closing journals excluded.
+def movement_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Streamed header-line pairs of every year, closing journals excluded."""
+    h = without_closing_journals(headers).where(F.col("no_bukti").isNotNull()).select(*JOURNAL_KEY, *UNIT)
+    ln = lines.where(F.col("no_bukti").isNotNull()).select(*JOURNAL_KEY, *ACCT, "debet", "kredit")
+    return h.join(ln, JOURNAL_KEY).select("tahun", *KEY, "debet", "kredit")
 
-    ``headers`` and ``lines`` are streaming DataFrames; ``ta_pemda`` is a
-    static table fixing each entity's fiscal year when the query starts.
-    """
-    years = broadcast_if_small(current_years(ta_pemda), MAX_BROADCAST_ENTITIES)
-    h = (without_closing_journals(headers).where(F.col("no_bukti").isNotNull())
-         .join(years, ["source_id", "tahun"])
-         .select(*JOURNAL_KEY, *UNIT))
-    ln = (lines.where(F.col("no_bukti").isNotNull())
-          .join(years, ["source_id", "tahun"])
-          .select(*JOURNAL_KEY, *ACCT, "debet", "kredit"))
-    return h.join(ln, JOURNAL_KEY).select(*KEY, "debet", "kredit")
 
+def movement_totals(rows: DataFrame) -> DataFrame:
+    """Debit and credit totals per year, unit and account."""
+    return rows.groupBy("tahun", *KEY).agg(total("debet").alias("debet"), total("kredit").alias("kredit"))
 
-def _write_batch(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*KEY).agg(total("debet").alias("debet"), total("kredit").alias("kredit"))
-        (delta.write.mode("overwrite")
-         .parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
-    return write
 
+def start_movements(headers: DataFrame, lines: DataFrame, output: str, checkpoint: str,
+                    available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Start the query; each micro-batch writes the complete totals below ``output``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.add_batch(movement_totals(batch), batch_id, output, movement_totals, every=1)
 
-def start_movements(headers: DataFrame, lines: DataFrame, ta_pemda: DataFrame, output: str,
-                    checkpoint: str, available_now: bool = False,
-                    processing_time: str | None = None) -> StreamingQuery:
-    """Start the query; each micro-batch writes its movement deltas below ``output``."""
-    writer = (movement_pairs(headers, lines, ta_pemda).writeStream
-              .foreachBatch(_write_batch(output))
+    writer = (movement_pairs(headers, lines).writeStream
+              .foreachBatch(write)
               .option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if available_now:
@@ -70,7 +58,7 @@ def start_movements(headers: DataFrame, lines: DataFrame, ta_pemda: DataFrame, o
     return writer.start()
 
 
-def current_movements(spark: SparkSession, output: str) -> DataFrame:
-    """The movements so far: the delta partitions of ``output`` summed per unit and account."""
-    deltas = spark.read.parquet(output)
-    return deltas.groupBy(*KEY).agg(total("debet").alias("debet"), total("kredit").alias("kredit"))
+def current_movements(spark: SparkSession, output: str, ta_pemda: DataFrame) -> DataFrame:
+    """The movements so far of each entity's current fiscal year."""
+    totals = in_years(store.read_rows(spark, output), current_years(ta_pemda))
+    return totals.select(*KEY, "debet", "kredit")
