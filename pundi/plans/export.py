@@ -1,8 +1,7 @@
 """Export of the seventeen reports as CSV, one folder per entity.
 
 All entities are exported by one distributed write per report, partitioned
-by ``source_id`` and the entity's folder name, instead of one run per
-database. The twelve balance reports share one aggregate of the journal,
+by ``source_id``, instead of one run per database. The twelve balance reports share one aggregate of the journal,
 opening balances and budget, which is checkpointed once and then only
 filtered and labelled per report.
 
@@ -14,7 +13,8 @@ the entity is the folder, and rows show the unit's own code and name.
 
 A rerun replaces exactly the folders of the entities it covers: folders are
 overwritten partition by partition, and an entity whose report became
-empty gets a header-only file in place of its old rows.
+empty gets a header-only file in place of its old rows. Folders carry the
+entity's id, not its name, so a renamed entity keeps its folder.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ CSV_HEADER_NAMES = {"normal_x": "normal.x", "normal_y": "normal.y"}
 
 # Entities at most for which the entity context is broadcast to the writes.
 MAX_BROADCAST_ENTITIES = 200_000
-PARTITIONS = ["source_id", "entity_dir"]
+PARTITIONS = ["source_id"]
 
 
 def only_sources(ledger: Ledger, sources: Iterable[str] | None) -> Ledger:
@@ -145,8 +145,8 @@ def write_report_csv(report: str, df: DataFrame, context: DataFrame, root: str)
 
 
 def entity_context(ledger: Ledger) -> DataFrame:
-    """``(source_id, entitas, entity_dir)`` of each entity, broadcast when small."""
-    ctx = fiscal_context(ledger.ta_pemda).select("source_id", "entitas", "entity_dir")
+    """``(source_id, entitas)`` of each entity, broadcast when small."""
+    ctx = fiscal_context(ledger.ta_pemda).select("source_id", "entitas")
     return broadcast_if_small(ctx, MAX_BROADCAST_ENTITIES)
 
 
@@ -173,32 +173,20 @@ def export_reports(ledger: Ledger, root: str, sources: Iterable[str] | None = No
 
 def _fill_empty_folders(spark: SparkSession, context: DataFrame, root: str,
                         columns: dict[str, list[str]], present: set[tuple[str, str]]) -> None:
-    # Entities covered by the run whose folder of some report received no
-    # rows get a header-only file, replacing whatever an earlier run left.
+    # Entities covered by the run that received no rows of a report get a
+    # header-only file, replacing whatever an earlier run left: the column
+    # names are written as one row per entity, in one write per report.
     # Only the entity list is collected.
-    entities = context.select("source_id", "entity_dir").collect()
+    entities = [row["source_id"] for row in context.select("source_id").collect()]
     for report, cols in columns.items():
-        header = [CSV_HEADER_NAMES.get(c, c) for c in csv_columns(report, cols)] + ["entitas"]
-        schema = StructType([StructField(n, StringType(), True) for n in header])
-        for entity in entities:
-            if (report, entity.source_id) in present:
-                continue
-            folder = (f"{root.rstrip('/')}/{CSV_NAMES[report]}"
-                      f"/source_id={partition_folder_value(entity.source_id)}"
-                      f"/entity_dir={partition_folder_value(entity.entity_dir)}")
-            (spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite")
-             .options(**CSV_OPTIONS).csv(folder))
-
-
-# Characters that Spark escapes as %XX in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(1, 32)} | {chr(127)}
-
-
-def partition_folder_value(value: str | None) -> str:
-    """The folder name Spark gives a partition value (NULL and empty alike)."""
-    if value is None or value == "":
-        return "__HIVE_DEFAULT_PARTITION__"
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+        schema = csv_schema(report, cols)
+        header = [name for name in schema.names if name not in PARTITIONS]
+        emptied = [(*header, source_id) for source_id in entities if (report, source_id) not in present]
+        if emptied:
+            (spark.createDataFrame(emptied, schema).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .options(**{**CSV_OPTIONS, "header": "false"})
+             .partitionBy(*PARTITIONS).csv(f"{root.rstrip('/')}/{CSV_NAMES[report]}"))
 
 
 def csv_schema(report: str, columns: list[str]) -> StructType:
@@ -216,10 +204,10 @@ def report_text(spark: SparkSession, root: str, report: str, columns: list[str])
 
 
 def report_manifest(spark: SparkSession, root: str, columns: dict[str, list[str]]) -> DataFrame:
-    """``(laporan, source_id, entity_dir, n_rows)`` of the written files of each report."""
+    """``(laporan, source_id, n_rows)`` of the written files of each report."""
     parts = [report_text(spark, root, report, cols)
-             .groupBy("source_id", "entity_dir").agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(CSV_NAMES[report]).alias("laporan"), "source_id", "entity_dir", "n_rows")
+             .groupBy("source_id").agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(CSV_NAMES[report]).alias("laporan"), "source_id", "n_rows")
              for report, cols in columns.items()]
     return reduce(DataFrame.unionByName, parts)
 

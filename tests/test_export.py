@@ -42,7 +42,7 @@ def _rows(with_contract_a=True, b_amount=100):
 
 
 def _csv_rows(root, report, sid):
-    files = glob.glob(os.path.join(root, export.CSV_NAMES[report], f"source_id={sid}", "*", "*.csv"))
+    files = glob.glob(os.path.join(root, export.CSV_NAMES[report], f"source_id={sid}", "*.csv"))
     out = []
     for path in sorted(files):
         with open(path, newline="", encoding="utf-8") as fh:
@@ -63,8 +63,8 @@ def exported(spark, tmp_path_factory):
 
 
 def test_entity_folders(exported):
-    for sid, folder in [("keu_a", "kota_alpha"), ("keu_b", "kabupaten_beta_raya")]:
-        assert os.path.isdir(os.path.join(exported, "jurnal", f"source_id={sid}", f"entity_dir={folder}"))
+    for sid in ENTITIES:
+        assert os.path.isdir(os.path.join(exported, "jurnal", f"source_id={sid}"))
     assert sorted(os.listdir(exported)) == sorted(export.CSV_NAMES.values())
 
 
@@ -79,7 +79,7 @@ def test_csv_conventions(exported):
     assert value["tgl_bukti"] == "2022-03-04T05:06:07Z"
     assert value["entitas"] == "kota alpha"
     assert value["debet"] == "50.0000"
-    raw = open(glob.glob(os.path.join(exported, "jurnal", "source_id=keu_a", "*", "*.csv"))[0]).read()
+    raw = open(glob.glob(os.path.join(exported, "jurnal", "source_id=keu_a", "*.csv"))[0]).read()
     assert '"a""b,c\nbaris dua"' in raw
 
 
@@ -96,10 +96,15 @@ def test_rerun_replaces_exactly_the_covered_entities(spark, tmp_path):
     root = str(tmp_path / "out")
     export.export_reports(Ledger.parquet(spark, first), root, reports=SOME)
     before_b = _csv_rows(root, "journal_register", "keu_b")
-    changed = write_tables(spark, str(tmp_path / "changed"), _rows(with_contract_a=False, b_amount=999))
+    rows = _rows(with_contract_a=False, b_amount=999)
+    rows["ta_pemda"][0]["nm_pemda"] = "Pemerintah Kota Baru"
+    changed = write_tables(spark, str(tmp_path / "changed"), rows)
     export.export_reports(Ledger.parquet(spark, changed), root, sources=["keu_a"], reports=SOME)
     # Entity B was not rerun: its files keep the old amounts.
     assert _csv_rows(root, "journal_register", "keu_b") == before_b
+    # Entity A was renamed: its rows are there once, under the new name.
+    [renamed] = _csv_rows(root, "journal_register", "keu_a")
+    assert [row[-1] for row in renamed] == ["entitas", "kota baru"]
     # Entity A's contract register became empty: one header-only file remains.
     assert [len(f) for f in _csv_rows(root, "contract_register", "keu_a")] == [1]
     assert len(_csv_rows(root, "contract_register", "keu_b")[0]) == 2
@@ -107,10 +112,3 @@ def test_rerun_replaces_exactly_the_covered_entities(spark, tmp_path):
     again = _csv_rows(root, "journal_register", "keu_a")
     export.export_reports(Ledger.parquet(spark, changed), root, sources=["keu_a"], reports=SOME)
     assert _csv_rows(root, "journal_register", "keu_a") == again
-
-
-def test_partition_folder_value():
-    assert export.partition_folder_value("a b") == "a b"
-    assert export.partition_folder_value("a/b:c") == "a%2Fb%3Ac"
-    assert export.partition_folder_value(None) == "__HIVE_DEFAULT_PARTITION__"
-    assert export.partition_folder_value("") == "__HIVE_DEFAULT_PARTITION__"

@@ -1,13 +1,14 @@
 """Streams fed in waves, with restarts, end equal to the batch results."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
-import pytest
+from pyspark.sql import functions as F
 
 from pundi.plans.balances import journal_movements_frame, trial_balance_frame
 from pundi.sources import Ledger
-from pundi.streaming import disbursements, movements, refresh
+from pundi.streaming import corrections, disbursements, movements, refresh, store
 from tests.helpers import UNIT_1, acct, legacy, rows_of, table_schema, write_tables
 
 SID = "keu_s"
@@ -59,13 +60,53 @@ def test_stream_of_headers_and_lines_equals_batch(spark, tmp_path):
         schema_l = _frame(spark, "ta_jurnalsemuaak_rinc", []).schema
         query = movements.start_movements(spark.readStream.schema(schema_h).parquet(h_in),
                                           spark.readStream.schema(schema_l).parquet(l_in),
-                                          ta_pemda, out, ckpt, available_now=True)
+                                          out, ckpt, available_now=True)
         query.awaitTermination()
-    got = rows_of(movements.current_movements(spark, out), KEY)
+    got = rows_of(movements.current_movements(spark, out, ta_pemda), KEY)
     assert got == expected
     # Header A is stored twice, so its lines count twice: 2 * (10 - 4).
     unit1 = [r for r in got if r["kd_urusan"] == 1][0]
     assert (unit1["debet"], unit1["kredit"]) == (20, 8)
+    # Documents of another year are there when the entity's fiscal year changes.
+    data["ta_pemda"][0]["tahun"] = 2021
+    other_year = Ledger.parquet(spark, write_tables(spark, str(tmp_path / "other"), data))
+    assert rows_of(movements.current_movements(spark, out, other_year.ta_pemda), KEY) == rows_of(
+        journal_movements_frame(other_year), KEY)
+
+
+def test_store_survives_repeated_batches_and_snapshots(spark, tmp_path):
+    out = str(tmp_path / "store")
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.max_by("v", store.BATCH).alias("v"))
+
+    for batch_id in [0, 1, 1, 2, 2, 3, 4, 5, 5, 6, 7, 7, 8]:
+        changed = spark.createDataFrame([(batch_id % 4, batch_id), (100 + batch_id, batch_id)], "k long, v long")
+        store.add_batch(changed, batch_id, out, merge, every=3)
+        want = {b % 4: b for b in range(batch_id + 1)} | {100 + b: b for b in range(batch_id + 1)}
+        assert {r.k: r.v for r in merge(store.read_rows(spark, out)).collect()} == want
+    assert len([name for name in os.listdir(out) if name.startswith("part=")]) == 4
+
+
+def test_replaced_and_withdrawn_versions_are_taken_back(spark, tmp_path):
+    item = "struct<" + ",".join(f"kd_rek90_{i}:int" for i in range(1, 7)) + ",debet:decimal(19,4),kredit:decimal(19,4)>"
+    schema = ("source_id string, tahun int, no_bukti string, versi int, aksi string, kd_urusan int, kd_bidang int, "
+              f"kd_unit int, kd_jurnal int, rincian array<{item}>")
+
+    def sent(no, version, action, amount):
+        return (SID, 2022, no, version, action, 1, 1, 1, 1, [(1, 1, 1, 3, 1, 1, Decimal(amount), None)] if amount else None)
+
+    waves = [([sent("A", 1, "simpan", 5), sent("B", 2, "simpan", 3)], (8, 2)),
+             ([sent("A", 2, "simpan", 7), sent("B", 1, "simpan", 99)], (10, 2)),
+             ([sent("A", 2, "simpan", 7), sent("B", 3, "hapus", 0)], (7, 1)),
+             ([sent("A", 3, "hapus", 0)], None)]
+    incoming, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rows, expected in waves:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(incoming)
+        corrections.start_corrections(spark.readStream.schema(schema).parquet(incoming), out, ckpt, available_now=True,
+                                      snapshot_every=2).awaitTermination()
+        got = [(r.debet, r.n_documents) for r in corrections.current_totals(spark, out).collect()]
+        assert got == ([expected] if expected else [])
 
 
 def test_disbursement_stream_counts_documents_once_and_every_copy(spark, tmp_path):
@@ -109,3 +150,10 @@ def test_refresh_replaces_changed_entities_only(spark, tmp_path):
     want = rows_of(trial_balance_frame(changed).select(*refresh.read_store(spark, store).columns), KEY)
     assert got == want
     assert {r["source_id"] for r in got} == {SID}
+
+
+def test_partition_folder_value():
+    assert refresh.partition_folder_value("a b") == "a b"
+    assert refresh.partition_folder_value("a/b:c") == "a%2Fb%3Ac"
+    assert refresh.partition_folder_value(None) == "__HIVE_DEFAULT_PARTITION__"
+    assert refresh.partition_folder_value("") == "__HIVE_DEFAULT_PARTITION__"
