@@ -11,8 +11,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pundi.llm import (attention, graph, language_model, licences, lines, mixing, packing, quality, simhash, toxicity,
+from pundi.llm import (attention, language_model, licences, lines, mixing, packing, quality, simhash, toxicity,
                        urls, vectors)
+from pundi.operators.components import components
 
 RANKS = packing.default_ranks_file()
 SCHEMA = "doc_id long, text string, source string, row string, word string"
@@ -127,7 +128,7 @@ def test_simhash_groups_match_brute_force(docs, nothing, monkeypatch):
 
 def test_components_of_long_chains(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, 101), (101, 100), (7, 7), (200, 150)]
-    found = {row["node"]: row["component"] for row in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    found = {row["node"]: row["component"] for row in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{k: 0 for k in range(61)}, 100: 100, 101: 100, 150: 150, 200: 150}
 
 
