@@ -1,6 +1,7 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-Reference vectors, the pivots, are drawn from the data. Each vector is
+Reference vectors, the pivots, are drawn from the data and lie well apart, so
+that a dense group shares its pivots however large it is. Each vector is
 described by its nearest pivots in order, and stored in the inverted list of
 each of them. Vectors that share a list and at least a minimum number of
 pivots are candidates; their cosine decides. A pair is judged only in the
@@ -40,6 +41,18 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def spread_out(drawn: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The unit vectors left when none may lie within twice the angle of ``min_cosine`` of an earlier one.
+
+    Vectors linked to a common one are at most that far apart, so they don't
+    get several pivots whose order differs from member to member.
+    """
+    kept = np.zeros(len(drawn), bool)
+    for k, closeness in enumerate(drawn @ drawn.T):
+        kept[k] = not (closeness[kept] >= 2 * max(min_cosine, 0) ** 2 - 1).any()
+    return drawn[kept]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """Positions of each vector's nearest pivots, nearest first."""
     closeness = vectors @ pivots.T
@@ -83,7 +96,8 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     nothing. Other columns are ignored and no rows give no rows.
 
     Pivots are drawn by a hash of the ids, one for every ``PER_PIVOT``
-    vectors within fixed bounds; every vector is indexed.
+    vectors within fixed bounds, and those close to another are dropped;
+    every vector is indexed.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     def broken(x: Column) -> Column:
@@ -98,7 +112,9 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, distinct.count() // PER_PIVOT))
     drawn = [row[0] for row in distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(n_pivots).select("vector").collect()]
     width = max(map(len, drawn), default=1)
-    pivots = unit(np.array([x + [0.0] * (width - len(x)) for x in drawn])) if drawn else np.ones((1, 1))
+    pivots = (spread_out(unit(np.array([x + [0.0] * (width - len(x)) for x in drawn])), min_cosine) if drawn
+              else np.ones((1, 1)))
+    min_shared = min(min_shared, len(pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

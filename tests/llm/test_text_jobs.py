@@ -149,6 +149,19 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert all(found[k]["n_links"] == 0 and found[k]["component_id"] == k for k, *_ in odd)
 
 
+def test_vector_links_within_a_large_dense_group(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PER_PIVOT", 4)
+    draw = np.random.default_rng(6)
+    points = vectors.unit(draw.normal(size=(1800, 64)))
+    points[:600] = points[0] + 0.23 * vectors.unit(draw.normal(size=(600, 64)))
+    found = vectors.link_vectors(spark.createDataFrame(
+        [(k, point.tolist(), 1) for k, point in enumerate(points)], "vec_id long, embedding array<double>, label int"))
+    wanted = (vectors.unit(points) @ vectors.unit(points).T >= 0.93).sum() - len(points)
+    rows = found.filter("vec_id < 600").collect()
+    assert 0.99 * wanted <= sum(row["n_links"] for row in rows) <= wanted
+    assert {row["component_id"] for row in rows} == {0}
+
+
 def test_url_rules_and_run_together_names(spark):
     pages = [(k, f"http://cheap-pills{k}.example.org/en/1", "<p>cheap garden tools</p>") for k in range(20)]
     pages += [(100 + k, f"http://garden{k}.example.org/en/1", "<p>garden tools and river walks</p>") for k in range(60)]
