@@ -3,8 +3,10 @@
 Words and their counts are gathered from all documents that may be learnt
 from. The counts of subword tokens follow from them and decide which tokens
 the attention model tells apart; the remaining ones share a class and are
-told apart by their counts. The attention weights are fitted on a bounded
-sample of documents. Every document is then scored over its whole text.
+told apart by their counts. The attention weights are fitted on all distinct
+texts: in each round every task trains on its own share, and the mean of the
+tasks' weights starts the next round. Every document is then scored over its
+whole text.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ CLASSES = 1024
 FREQUENT_WORDS = 200_000
 #: Longest frequent word in bytes, so that the held counts have a size bound.
 LONGEST_FREQUENT = 64
+#: Learning rate of each training round; a pass over the texts is dealt over all rounds.
+RATES = (0.01,) * 6 + (0.003,) * 3 + (0.001,)
+#: Windows of a training step, those shuffled together, and the least a task should hold.
+STEP, SHUFFLED, TASK = 256, 16_384, 50_000
 
 
 def lower_words(text: str | None) -> list[bytes]:
@@ -124,11 +130,51 @@ class LanguageModel:
         return ((sums + known) / np.log(10)).tolist()
 
 
-def fit(docs: DataFrame, words: DataFrame, n_docs: int, ranks_file: str, text_column: str, max_docs: int = 2500,
-        max_chars: int = 20_000, steps: int = 1500) -> LanguageModel:
-    """Classes from all counted words; attention weights from at most ``max_docs`` texts of bounded length.
+def training_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Inputs and targets of about ``STEP`` windows each, from texts given as classes."""
+    random = np.random.default_rng(1)
 
-    One task trains the weights, and the driver only receives the result.
+    def shuffled(held: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        inputs, targets = (np.concatenate(part) for part in zip(*held))
+        for rows in np.array_split(random.permutation(len(inputs)), ceil(len(inputs) / STEP)):
+            yield inputs[rows], targets[rows]
+
+    held, n_held = [], 0
+    for batch in batches:
+        for classes in batch.column(0).to_pylist():
+            held.append(attention.windows(np.frombuffer(classes, "<i2"), CLASSES))
+            n_held += len(held[-1][0])
+            if n_held >= SHUFFLED:
+                yield from shuffled(held)
+                held, n_held = [], 0
+    if held:
+        yield from shuffled(held)
+
+
+def train_round(texts: DataFrame, weights: attention.Weights, rate: float) -> attention.Weights:
+    """Mean of the weights that the tasks reach from ``weights``, each counted by its steps; Spark adds them up."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learnt, n_steps = attention.train(weights, training_steps(batches), rate)
+        if n_steps:
+            values = np.concatenate([[1.0], *(value.ravel() for value in learnt.values())]) * n_steps
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "total"])
+
+    sums = texts.mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    if not len(sums):
+        return weights
+    totals = sums.column("total").to_numpy()[np.argsort(sums.column("place").to_numpy())]
+    ends = np.cumsum([value.size for value in weights.values()])
+    parts = np.split((totals[1:] / totals[0]).astype(np.float32), ends[:-1])
+    return {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
+
+
+def fit(docs: DataFrame, words: DataFrame, n_docs: int, ranks_file: str, text_column: str,
+        min_windows: int = 384_000) -> LanguageModel:
+    """Classes from all counted words; attention weights from every distinct text.
+
+    Texts are used once, or as often as it takes to train on ``min_windows``
+    windows. The driver only receives the mean weights of each round.
     """
     counts = np.append(count_subwords(words, ranks_file), n_docs)
     order = np.argsort(-counts, kind="stable")
@@ -138,29 +184,27 @@ def fit(docs: DataFrame, words: DataFrame, n_docs: int, ranks_file: str, text_co
         class_of[order[CLASSES - 2]], class_of[-1] = CLASSES - 1, CLASSES - 2
     shared = class_of == CLASSES - 1
     within = np.where(shared, np.log((counts + 1) / (counts + 1)[shared].sum()), 0)
-    start = attention.new_weights(np.bincount(class_of, counts, CLASSES))
+    weights = attention.new_weights(np.bincount(class_of, counts, CLASSES))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, random = Subwords(ranks_file), np.random.default_rng(1)
-        known = [attention.windows(class_of[np.append(subwords.encode(lower_words(text)), subwords.end)], CLASSES)
-                 for batch in batches for text in batch.column("text").to_pylist()]
-        weights = start
-        if known:
-            inputs, targets = (np.concatenate(part).astype(np.int16) for part in zip(*known))
-            known.clear()
-            for share, rate in ((0.6, 0.01), (0.3, 0.003), (0.1, 0.001)):
-                draws = (random.integers(0, len(inputs), 256) for _ in range(int(share * steps)))
-                weights, _ = attention.train(
-                    weights, ((inputs[rows].astype(np.int64), targets[rows].astype(np.int64)) for rows in draws), rate)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(weights)), pa.array([value.astype(np.float32).tobytes() for value in weights.values()])],
-            names=["name", "value"])
-
-    sample = (docs.select(F.col(text_column).alias("text")).filter(F.length("text") <= max_chars)
-              .orderBy(F.xxhash64("text"), "text").limit(max_docs).repartition(1).sortWithinPartitions("text"))
-    learnt = {row["name"]: np.frombuffer(row["value"], np.float32).reshape(start[row["name"]].shape)
-              for row in sample.mapInArrow(run, "name string, value binary").collect()}
-    return LanguageModel(learnt or start, class_of, within, ranks_file)
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(ranks_file)
+        for batch in batches:
+            known = [class_of[np.append(subwords.encode(lower_words(text.as_py())), subwords.end)].astype("<i2").tobytes()
+                     for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.binary())], names=["classes"])
+
+    texts = (docs.select(text_column).distinct().mapInArrow(classify, "classes binary")
+             .withColumn("part", F.pmod(F.xxhash64("classes"), F.lit(len(RATES)))).checkpoint())
+    n_windows = texts.agg(F.sum(F.ceil(F.length("classes") / (2 * attention.STRIDE)))).first()[0]
+    if n_windows:
+        passes = ceil(min_windows / n_windows)
+        texts = texts.coalesce(ceil(n_windows / TASK))
+        for turn, rate in enumerate(RATES):  # the parts turn * passes to (turn + 1) * passes - 1, counted round and round
+            before, after = (F.floor((F.lit(end * passes - 1) - F.col("part")) / len(RATES)) for end in (turn, turn + 1))
+            chosen = texts.withColumn("uses", (after - before).cast("int")).filter("uses > 0")
+            weights = train_round(chosen.select("classes", F.explode(F.array_repeat(F.lit(1), F.col("uses"))))
+                                  .select("classes"), weights, rate)
+    return LanguageModel(weights, class_of, within, ranks_file)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, ranks_file: str, id_column: str = "doc_id",

@@ -205,6 +205,13 @@ def test_language_scores(docs, nothing, monkeypatch):
     assert language_model.score_texts(nothing, nothing, RANKS).count() == 0
 
 
+def test_language_model_learns_from_long_texts(spark):
+    texts = spark.createDataFrame([(k, f"{PLAIN[k]} {PLAIN[k + 1]} " * 2500) for k in range(0, 8, 2)], "doc_id long, text string")
+    some = texts.withColumn("text", F.array_join(F.slice(F.split("text", " "), 1, 80), " "))
+    for row in language_model.score_texts(some, texts, RANKS).collect():
+        assert row["score"] > 0.3 * row["n_tokens"] * log10(1 / 8)  # frequencies alone reach 1.0
+
+
 def test_mixing_meets_targets(spark, docs, nothing):
     rows = [(k, sentences(k, 60) + (" grumble" if k % 3 == 0 else ""), "a", None, None) for k in range(300)]
     texts = spark.createDataFrame(rows, SCHEMA)
