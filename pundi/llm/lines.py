@@ -43,7 +43,7 @@ def boilerplate_lines(docs: DataFrame, host_column: str, text_column: str, max_s
 
 
 def drop_boilerplate(docs: DataFrame, host_column: str = "source", text_column: str = "text",
-                     max_share: float = 0.1, min_pages: int = 5) -> DataFrame:
+                     max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines removed from the texts; all rows and other columns stay.
 
     A line goes if more than ``max_share`` of its host's distinct pages, and

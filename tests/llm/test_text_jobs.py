@@ -94,6 +94,15 @@ def test_line_dedup_is_relative_to_the_site(spark, nothing):
     assert lines.drop_boilerplate(nothing).count() == 0
 
 
+def test_line_dedup_finds_boilerplate_on_few_pages(spark):
+    # 7% of the pages carry the notice; 4% are near copies of one article.
+    rows = [(k, f"story {k}" + "\nsubscribe now" * (k < 14), "a") for k in range(192)]
+    rows += [(200 + k, f"shared opening\nshared ending\nedition {k}", "a") for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {row["doc_id"]: row["text"] for row in lines.drop_boilerplate(docs).collect()}
+    assert found == {k: f"story {k}" if k < 192 else text for k, text, _ in rows}
+
+
 def test_gray_index_finds_every_near_code():
     draw = np.random.default_rng(3)
     codes = draw.integers(0, 2 ** 63, 40, dtype=np.uint64)
