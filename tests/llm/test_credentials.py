@@ -32,7 +32,7 @@ def test_a_failed_match_takes_its_text(spark):
 
 
 def test_random_strings_without_a_known_form(spark):
-    found = findings(spark, [f"key {RANDOM_KEY}.", f"password={RANDOM_KEY}", f"x/{RANDOM_KEY}EXAMPLE", "a" * 5000 + "1",
+    found = findings(spark, [f"key {RANDOM_KEY}.", f"password={RANDOM_KEY}", f"x/{RANDOM_KEY}EXAMPLE", "z" * 5000 + "1",
                              "123e4567-e89b-42d3-a456-426614174000", "Donaudampfschifffahrtsgesellschaft"])
     assert found == {0: [("entropy", 4, 28)], 1: [("assign", 0, 33)], 2: [], 3: [], 4: [], 5: []}
     assert findings(spark, [RANDOM_KEY], allowed=(RANDOM_KEY,)) == {0: []}
