@@ -3,13 +3,14 @@
 from pundi.operators.dimensions import (
     account_dimension,
     broadcastable,
-    code_lookup,
     code_names,
     crosswalk,
     current_years,
     fiscal_context,
     in_years,
+    owner,
     with_account_names,
+    with_code_names,
     with_contra_names,
     with_unit_names,
 )
@@ -22,8 +23,8 @@ from pundi.operators.documents import (
 from pundi.operators.joins import broadcast_if_small, lookup, spread_outer_join
 
 __all__ = [
-    "account_dimension", "broadcastable", "code_lookup", "code_names", "crosswalk", "current_years", "fiscal_context", "in_years",
-    "with_account_names", "with_contra_names", "with_unit_names", "flatten_lines",
+    "account_dimension", "broadcastable", "code_names", "crosswalk", "current_years", "fiscal_context", "in_years",
+    "owner", "with_account_names", "with_code_names", "with_contra_names", "with_unit_names", "flatten_lines",
     "journal_line_pairs", "journal_pairs", "without_closing_journals", "broadcast_if_small", "lookup",
     "spread_outer_join",
 ]

@@ -50,20 +50,26 @@ def in_years(df: DataFrame, years: DataFrame) -> DataFrame:
     return df.where(F.col("tahun").isin(wanted)).join(years, ["source_id", "tahun"], "left_semi")
 
 
+def owner(lookup_table: DataFrame) -> list[str]:
+    """``source_id`` if the lookup holds each entity's own rows, nothing if all entities share it."""
+    return ["source_id"] if "source_id" in lookup_table.columns else []
+
+
 def account_dimension(ref_rek90: DataFrame) -> DataFrame:
     """Flattened chart: one row per level-6 account with all six level names.
 
     Each level is a node of ``ref_rek90`` keyed by its code prefix; a missing
     ancestor leaves its name NULL. ``saldonorm`` comes from the level-3 node.
-    The chart has a fixed size, independent of the number of entities.
+    A chart with ``source_id`` is flattened for each entity.
     """
-    leaf = ref_rek90.where(F.col("tingkat") == 6).select(*ACCT, F.col("nm_rek90").alias("nm_rek90_6"))
+    own = owner(ref_rek90)
+    leaf = ref_rek90.where(F.col("tingkat") == 6).select(*own, *ACCT, F.col("nm_rek90").alias("nm_rek90_6"))
     for level in range(1, 6):
         extra = [F.col("saldonorm")] if level == 3 else []
         node = ref_rek90.where(F.col("tingkat") == level).select(
-            *ACCT[:level], F.col("nm_rek90").alias(f"nm_rek90_{level}"), *extra)
-        leaf = leaf.join(node, ACCT[:level], "left")
-    return leaf.select(*ACCT, *NAMES, "saldonorm")
+            *own, *ACCT[:level], F.col("nm_rek90").alias(f"nm_rek90_{level}"), *extra)
+        leaf = leaf.join(node, [*own, *ACCT[:level]], "left")
+    return leaf.select(*own, *ACCT, *NAMES, "saldonorm")
 
 
 def with_unit_names(df: DataFrame, ref_unit: DataFrame, broadcast: bool = False) -> DataFrame:
@@ -75,18 +81,20 @@ def with_unit_names(df: DataFrame, ref_unit: DataFrame, broadcast: bool = False)
 def with_account_names(df: DataFrame, dimension: DataFrame, normal_as: str | None = "saldonorm",
                        broadcast: bool = False) -> DataFrame:
     """Add ``nm_rek90_1..6`` (and the normal side) for the row's ACCT, NULL-safe."""
-    cols = [*ACCT, *NAMES] + ([F.col("saldonorm").alias(normal_as)] if normal_as else [])
-    return lookup(df, dimension.select(*cols), ACCT, broadcast=broadcast)
+    key = [*owner(dimension), *ACCT]
+    cols = [*key, *NAMES] + ([F.col("saldonorm").alias(normal_as)] if normal_as else [])
+    return lookup(df, dimension.select(*cols), key, broadcast=broadcast)
 
 
 def with_contra_names(df: DataFrame, dimension: DataFrame, normal_as: str = "normal_y",
                       broadcast: bool = False) -> DataFrame:
     """Add ``nm_lwn_1..6`` and the normal side of the contra account, NULL-safe."""
+    own = owner(dimension)
     renamed = dimension.select(
-        *[F.col(a).alias(c) for a, c in zip(ACCT, CONTRA)],
+        *own, *[F.col(a).alias(c) for a, c in zip(ACCT, CONTRA)],
         *[F.col(n).alias(c) for n, c in zip(NAMES, CONTRA_NAMES)],
         F.col("saldonorm").alias(normal_as))
-    return lookup(df, renamed, CONTRA, broadcast=broadcast)
+    return lookup(df, renamed, [*own, *CONTRA], broadcast=broadcast)
 
 
 # Rows up to which a lookup table is broadcast to every task. The chart,
@@ -101,19 +109,20 @@ def broadcastable(ledger: Ledger, name: str) -> bool:
     return ledger.has_at_most(name, MAX_BROADCAST_ROWS[name])
 
 
-def code_lookup(ledger: Ledger, jenis: str, code_col: str, name_col: str) -> DataFrame:
-    """One code list, marked for broadcast when the code table is small."""
+def with_code_names(df: DataFrame, ledger: Ledger, jenis: str, code_col: str, name_col: str) -> DataFrame:
+    """Add the name of ``code_col`` from one code list; NULL matches nothing."""
     codes = code_names(ledger.ref_kode, jenis, code_col, name_col)
-    return F.broadcast(codes) if broadcastable(ledger, "ref_kode") else codes
+    return lookup(df, codes, [*owner(codes), code_col], null_safe=False, broadcast=broadcastable(ledger, "ref_kode"))
 
 
 def crosswalk(ledger: Ledger) -> DataFrame:
     """Legacy-to-current account rows, marked for broadcast when small."""
-    rows = ledger.ref_rek_mapping.select(*LEGACY, *ACCT)
+    rows = ledger.ref_rek_mapping
+    rows = rows.select(*owner(rows), *LEGACY, *ACCT)
     return F.broadcast(rows) if broadcastable(ledger, "ref_rek_mapping") else rows
 
 
 def code_names(ref_kode: DataFrame, jenis: str, code_col: str, name_col: str) -> DataFrame:
-    """One code list of ``ref_kode`` as ``(code_col, name_col)``."""
+    """One code list of ``ref_kode`` as ``(code_col, name_col)``, per entity if it has ``source_id``."""
     return (ref_kode.where(F.col("jenis") == F.lit(jenis))
-            .select(F.col("kode").alias(code_col), F.col("nama").alias(name_col)))
+            .select(*owner(ref_kode), F.col("kode").alias(code_col), F.col("nama").alias(name_col)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pundi.operators.dimensions import owner
 from pundi.operators.joins import spread_outer_join
 from pundi.sources.schemas import ACCT, CONTRA, LEGACY
 
@@ -43,12 +44,12 @@ def flatten_lines(documents: DataFrame, crosswalk: DataFrame, keep: list[str]) -
     A line whose legacy code has no crosswalk row keeps NULL ACCT; a document
     with an empty or NULL ``rincian`` gives one row with NULL LEGACY, ACCT and
     ``nilai``. A code mapped to two accounts counts in full for each, and a
-    crosswalk row stored twice counts twice. The crosswalk has a fixed size
-    and is joined on the exact legacy code (NULL matches nothing);
-    ``crosswalk`` holds LEGACY and ACCT, as from
+    crosswalk row stored twice counts twice. The crosswalk is joined on the
+    exact legacy code (NULL matches nothing); ``crosswalk`` holds LEGACY and
+    ACCT, and ``source_id`` if each entity has its own, as from
     :func:`pundi.operators.dimensions.crosswalk`.
     """
     exploded = documents.select(*keep, F.explode_outer("rincian").alias("_line"))
     lines = exploded.select(*keep, *[F.col("_line")[c].alias(c) for c in LEGACY],
                             F.col("_line")["nilai"].alias("nilai"))
-    return lines.join(crosswalk, LEGACY, "left").select(*keep, *LEGACY, *ACCT, "nilai")
+    return lines.join(crosswalk, [*owner(crosswalk), *LEGACY], "left").select(*keep, *LEGACY, *ACCT, "nilai")

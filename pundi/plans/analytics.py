@@ -73,7 +73,7 @@ def contract_payment_progress_frame(ledger: Ledger) -> DataFrame:
 
 def pending_payment_orders_frame(ledger: Ledger) -> DataFrame:
     """Payment orders not yet disbursed, counted and summed per unit."""
-    pending = ledger.ta_spm.where(F.col("no_sp2d").isNull())
+    pending = ledger.ta_spm.where(F.col("no_sp2d").isNull() & F.col("no_spm").isNotNull())
     return pending.groupBy("source_id", *UNIT).agg(
         F.count_distinct("tahun", "no_spm").alias("n_documents"),
         total(lines_total(F.col("rincian"))).alias("nilai"),

@@ -32,6 +32,7 @@ from pundi.operators import (
     current_years,
     in_years,
     journal_line_pairs,
+    owner,
     with_account_names,
     with_unit_names,
     without_closing_journals,
@@ -145,7 +146,8 @@ def budget_rows(ledger: Ledger, years: DataFrame | None,
     rask = ledger.ta_rask_arsip.where(F.col("kd_perubahan") == F.lit(revision))
     if years is not None:
         rask = in_years(rask, years)
-    return rask.join(crosswalk(ledger), LEGACY).select("source_id", "tahun", *UNIT, *ACCT,
+    accounts = crosswalk(ledger)
+    return rask.join(accounts, [*owner(accounts), *LEGACY]).select("source_id", "tahun", *UNIT, *ACCT,
                                                F.col("total").alias("anggaran"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pundi.functions import money, net_towards, total
-from pundi.operators import current_years, fiscal_context, journal_line_pairs, without_closing_journals
+from pundi.operators import current_years, fiscal_context, journal_line_pairs, owner, without_closing_journals
 from pundi.plans import balances
 from pundi.plans.analytics import BUDGET_LINE, CASH_ACCOUNT_PREFIX, EXPENDITURE_CLASS
 from pundi.plans.balances import (
@@ -64,9 +64,10 @@ def cash_flow_statement_frame(ledger: Ledger) -> DataFrame:
     headers = without_closing_journals(ledger.ta_jurnalsemuaak)
     flows = journal_line_pairs(headers, lines).groupBy("source_id", "tahun", *CONTRA_LEVEL_3).agg(
         total("debet").alias("masuk"), total("kredit").alias("keluar"))
+    own = owner(ledger.ref_rek90)
     names = ledger.ref_rek90.where(F.col("tingkat") == 3).select(
-        *[F.col(a).alias(c) for a, c in zip(ACCT, CONTRA_LEVEL_3)], F.col("nm_rek90").alias("nm_lwn_3"))
-    return flows.join(names, CONTRA_LEVEL_3, "left").select(
+        *own, *[F.col(a).alias(c) for a, c in zip(ACCT, CONTRA_LEVEL_3)], F.col("nm_rek90").alias("nm_lwn_3"))
+    return flows.join(names, [*own, *CONTRA_LEVEL_3], "left").select(
         "source_id", "tahun", *CONTRA_LEVEL_3, "nm_lwn_3", "masuk", "keluar",
         money(F.col("masuk") - F.col("keluar")).alias("neto"))
 
@@ -77,7 +78,7 @@ def budget_availability_frame(ledger: Ledger) -> DataFrame:
     budget = ledger.ta_rask_arsip.where(F.col("kd_perubahan") == FINAL_BUDGET_REVISION).select(
         *BUDGET_LINE, F.col("total").alias("anggaran"), none.alias("cair"), none.alias("proses"))
     paid = F.col("no_sp2d").isNotNull()
-    payments = ledger.ta_spm.select("source_id", "tahun", *UNIT, "kd_sub", "no_sp2d", F.explode("rincian").alias("x"))
+    payments = ledger.ta_spm.where(F.col("no_spm").isNotNull()).select("source_id", "tahun", *UNIT, "kd_sub", "no_sp2d", F.explode("rincian").alias("x"))
     spent = payments.select(
         "source_id", "tahun", *UNIT, "kd_sub", *[F.col("x")[c].alias(c) for c in LEGACY], none.alias("anggaran"),
         F.when(paid, F.col("x")["nilai"]).alias("cair"), F.when(~paid, F.col("x")["nilai"]).alias("proses"))

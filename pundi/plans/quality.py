@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pundi.functions import money, signed_towards, total, zero
-from pundi.operators import broadcastable, spread_outer_join
+from pundi.operators import broadcastable, owner, spread_outer_join
 from pundi.operators.documents import JOURNAL_KEY
 from pundi.plans.balances import movement_rows
 from pundi.sources import Ledger
@@ -77,10 +77,11 @@ def unlabelled_accounts_frame(ledger: Ledger) -> DataFrame:
                 F.lit(1).alias("n_opening"))))
     counts = refs.groupBy("source_id", *ACCT).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_contra", "n_opening")])
-    chart = ledger.ref_rek90.where(F.col("tingkat") == 6).select(*ACCT)
+    key = [*owner(ledger.ref_rek90), *ACCT]
+    chart = ledger.ref_rek90.where(F.col("tingkat") == 6).select(*key)
     if broadcastable(ledger, "ref_rek90"):
         chart = F.broadcast(chart)
-    return counts.join(chart, ACCT, "left_anti").select(*counts.columns)
+    return counts.join(chart, key, "left_anti").select(*counts.columns)
 
 
 def unmapped_legacy_codes_frame(ledger: Ledger) -> DataFrame:
@@ -96,10 +97,11 @@ def unmapped_legacy_codes_frame(ledger: Ledger) -> DataFrame:
     refs = budget.unionByName(elements(ledger.ta_spm, "n_payment")).unionByName(
         elements(ledger.ta_sts, "n_deposit"))
     counts = refs.groupBy("source_id", *LEGACY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTS])
-    mapped = ledger.ref_rek_mapping.select(*LEGACY)
+    key = [*owner(ledger.ref_rek_mapping), *LEGACY]
+    mapped = ledger.ref_rek_mapping.select(*key)
     if broadcastable(ledger, "ref_rek_mapping"):
         mapped = F.broadcast(mapped)
-    return counts.join(mapped, LEGACY, "left_anti").select(*counts.columns)
+    return counts.join(mapped, key, "left_anti").select(*counts.columns)
 
 
 UNIT_SOURCES = ["ta_jurnalsemuaak", "ta_saldo_awalak", "ta_rask_arsip", "ta_spm", "ta_sts", "ta_kontrak"]

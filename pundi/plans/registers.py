@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pundi.operators import (
     account_dimension,
     broadcastable,
-    code_lookup,
     crosswalk,
     current_years,
     fiscal_context,
@@ -22,6 +21,7 @@ from pundi.operators import (
     in_years,
     journal_pairs,
     with_account_names,
+    with_code_names,
     with_contra_names,
     with_unit_names,
 )
@@ -80,8 +80,7 @@ def disbursement_register_frame(ledger: Ledger) -> DataFrame:
     lines = flatten_lines(disbursed, crosswalk(ledger), keep)
     grouped = lines.groupBy(*DISBURSEMENT_GROUP).agg(F.sum("nilai").cast(MONEY).alias("nilai"))
     cleaned = grouped.withColumn("rek_penerima", strip_punctuation(F.col("rek_penerima")))
-    types = code_lookup(ledger, PAYMENT_TYPES, "jn_spm", "nm_jn_spm")
-    named = _named(cleaned.join(types, ["jn_spm"], "left"), ledger)
+    named = _named(with_code_names(cleaned, ledger, PAYMENT_TYPES, "jn_spm", "nm_jn_spm"), ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", "no_sp2d", "tgl_sp2d", *ACCT, *NAMES,
                         "no_spm", "tgl_spm", "nm_jn_spm", "uraian", "nm_penerima", "bank_penerima",
                         "rek_penerima", "npwp", "nilai")
@@ -107,8 +106,7 @@ def contract_payments_frame(ledger: Ledger) -> DataFrame:
     docs = ledger.ta_spm.where(F.col("no_kontrak").isNotNull())
     lines = flatten_lines(docs, crosswalk(ledger), CONTRACT_PAYMENT_COLUMNS)
     lines = lines.withColumn("rek_penerima", strip_punctuation(F.col("rek_penerima")))
-    types = code_lookup(ledger, INVOICE_TYPES, "jns_tagihan", "nm_tagihan")
-    named = _named(lines.join(types, ["jns_tagihan"], "left"), ledger)
+    named = _named(with_code_names(lines, ledger, INVOICE_TYPES, "jns_tagihan", "nm_tagihan"), ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", *ACCT, *NAMES, "no_kontrak", "no_spp",
                         "tgl_spp", "uraian", "no_spj", "no_tagihan", "tgl_tagihan", "nm_tagihan",
                         "realisasi_fisik", "nm_penerima", "alamat_penerima", "bank_penerima",
@@ -147,10 +145,9 @@ def journal_register_frame(ledger: Ledger) -> DataFrame:
     years = current_years(ledger.ta_pemda)
     pairs = journal_pairs(in_years(ledger.ta_jurnalsemuaak, years),
                           in_years(ledger.ta_jurnalsemuaak_rinc, years))
-    types = code_lookup(ledger, JOURNAL_TYPES, "kd_jurnal", "nm_jurnal")
     dimension = account_dimension(ledger.ref_rek90)
     small_chart = broadcastable(ledger, "ref_rek90")
-    named = with_unit_names(pairs.join(types, ["kd_jurnal"], "left"), ledger.ref_unit,
+    named = with_unit_names(with_code_names(pairs, ledger, JOURNAL_TYPES, "kd_jurnal", "nm_jurnal"), ledger.ref_unit,
                             broadcast=broadcastable(ledger, "ref_unit"))
     named = with_account_names(named, dimension, normal_as="normal_x", broadcast=small_chart)
     named = with_contra_names(named, dimension, normal_as="normal_y", broadcast=small_chart)

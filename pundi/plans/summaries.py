@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pundi.functions import any_true, money, normal_side_balance, rupiah, total
-from pundi.operators import account_dimension, broadcastable, journal_line_pairs, without_closing_journals
+from pundi.operators import account_dimension, broadcastable, journal_line_pairs, owner, without_closing_journals
 from pundi.plans.balances import ACCOUNT_DIMENSION_SQL
 from pundi.sources import Ledger
 from pundi.sources.schemas import ACCT
@@ -31,10 +31,11 @@ def posted_lines(ledger: Ledger, classes: F.Column | None = None) -> DataFrame:
     if classes is not None:
         lines = lines.where(classes)
     pairs = journal_line_pairs(headers.select("source_id", "tahun", "no_bukti"), lines)
-    level3 = account_dimension(ledger.ref_rek90).select(*ACCT, "nm_rek90_3", "saldonorm")
+    key = [*owner(ledger.ref_rek90), *ACCT]
+    level3 = account_dimension(ledger.ref_rek90).select(*key, "nm_rek90_3", "saldonorm")
     if broadcastable(ledger, "ref_rek90"):
         level3 = F.broadcast(level3)
-    return pairs.join(level3, ACCT, "left")
+    return pairs.join(level3, key, "left")
 
 
 def posted_summary_frame(ledger: Ledger, classes: F.Column) -> DataFrame:

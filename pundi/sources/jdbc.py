@@ -5,57 +5,59 @@ all of them: every table is read from every database in parallel
 partitions, tagged with ``source_id`` and unioned, so the reports run once
 over all entities instead of once per database.
 
-Large tables are split with ``predicates``: one WHERE clause per partition,
-each a hash bucket of a text key, so the database serves the buckets in
-parallel and no partition holds a whole table. Lookups are read in one
-partition. Filters and column pruning that Spark derives from the reports
-reach the database as part of each partition's query.
+Tables that grow are split with ``predicates``: one WHERE clause per
+partition, each a hash bucket, so the database serves the buckets in parallel
+and no partition holds a whole table. Lookups are read in one partition.
+Filters and column pruning that Spark derives from the reports reach the
+database as part of each partition's query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pundi.sources.ledger import Ledger, canonical_order
-from pundi.sources.schemas import LEGACY, PER_ENTITY, TABLES
+from pundi.sources.database_layout import report_table
+from pundi.sources.ledger import Ledger
+from pundi.sources.schemas import ACCT, LEGACY, TABLES, UNIT
 
-# Column that splits each large table into hash buckets, and how many buckets
-# a table of each kind gets per database.
+# Columns whose hash deals the rows of each growing table into buckets.
 SPLIT_COLUMNS = {
-    "ta_jurnalsemuaak": "no_bukti",
-    "ta_jurnalsemuaak_rinc": "no_bukti",
-    "ta_saldo_awalak": None,
-    "ta_rask_arsip": None,
-    "ta_spm": "no_spm",
-    "ta_sts": "no_sts",
-    "ta_kontrak": "no_kontrak",
-    "ta_spm_rinc": "no_spm",
-    "ta_sts_rinc": "no_sts",
-    "ta_kontrak_addendum": "no_kontrak",
+    "ta_jurnalsemuaak": ["no_bukti"],
+    "ta_jurnalsemuaak_rinc": ["no_bukti"],
+    "ta_saldo_awalak": [*UNIT, *ACCT],
+    "ta_rask_arsip": [*UNIT, *LEGACY],
+    "ta_sp2d": ["no_spm"],
+    "ta_spm": ["no_spm"],
+    "ta_spm_rinc": ["no_spm"],
+    "ta_spp": ["no_spp"],
+    "ta_spp_rinc": ["no_spp"],
+    "ta_spp_kontrak": ["no_spp"],
+    "ta_sts": ["no_sts"],
+    "ta_sts_rinc": ["no_sts"],
+    "ta_kontrak": ["no_kontrak"],
+    "ta_kontrak_addendum": ["no_kontrak"],
 }
 DEFAULT_BUCKETS = 16
+# Hash function of a text, by dialect.
+HASHES = {"sqlserver": "CHECKSUM", "postgresql": "hashtext"}
 
 
-def hash_bucket_predicates(column: str, buckets: int, dialect: str = "sqlserver") -> list[str]:
-    """WHERE clauses splitting a table into ``buckets`` disjoint parts by a hash of ``column``.
+def hash_bucket_predicates(columns: list[str], buckets: int, dialect: str = "sqlserver") -> list[str]:
+    """WHERE clauses splitting a table into ``buckets`` disjoint parts by a hash of ``columns``.
 
-    Rows with a NULL ``column`` go to the first part, so every row is read
-    exactly once.
+    The columns are joined to one text first, in which NULL is empty. The
+    hash is never NULL, so every row is in exactly one part.
     """
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
-    if dialect == "sqlserver":
-        bucket = f"ABS(CAST(CHECKSUM({column}) AS BIGINT)) % {buckets}"
-    elif dialect == "postgresql":
-        bucket = f"ABS(hashtext({column})::BIGINT) % {buckets}"
-    else:
+    if dialect not in HASHES:
         raise ValueError(f"no hash expression for dialect {dialect!r}")
-    clauses = [f"{bucket} = {i}" for i in range(buckets)]
-    clauses[0] = f"({clauses[0]} OR {column} IS NULL)"
-    return clauses
+    text = ", '|', ".join([*columns, "''"])
+    return [f"ABS(CAST({HASHES[dialect]}(CONCAT({text})) AS BIGINT)) % {buckets} = {i}" for i in range(buckets)]
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
@@ -87,54 +89,23 @@ def read_entity_table(spark: SparkSession, databases: Mapping[str, str], table:
     return out
 
 
-# Tables whose detail rows the databases keep in a separate table; the
-# reports read them nested: (detail table, document key, list column, fields).
-NESTED_DETAILS = {
-    "ta_spm": ("ta_spm_rinc", ["tahun", "no_spm"], "rincian", [*LEGACY, "nilai"]),
-    "ta_sts": ("ta_sts_rinc", ["tahun", "no_sts"], "rincian", [*LEGACY, "nilai"]),
-    "ta_kontrak": ("ta_kontrak_addendum", ["tahun", "no_kontrak"], "addendum",
-                   ["no_addendum", "tgl_addendum", "keperluan", "waktu", "nilai"]),
-}
-
-
-def nest_details(documents: DataFrame, details: DataFrame, keys: list[str], name: str,
-                 fields: list[str]) -> DataFrame:
-    """Attach each document's detail rows as a list column ``name``.
-
-    Details are grouped per document (a few hundred rows at most) before the
-    join, so the join moves one row per document; a document without
-    details gets a NULL list.
-    """
-    key = ["source_id", *keys]
-    nested = details.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias(name))
-    return documents.join(nested, key, "left")
-
-
 def jdbc_ledger(spark: SparkSession, databases: Mapping[str, str], properties: Mapping[str, str],
-                lookup_url: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                dialect: str = "sqlserver") -> Ledger:
-    """A ledger reading every table over JDBC.
+                buckets: int = DEFAULT_BUCKETS, dialect: str = "sqlserver") -> Ledger:
+    """A ledger over the databases' own tables, ``databases`` mapping each ``source_id`` to its JDBC URL.
 
-    Per-entity tables come from every database in ``databases``; the shared
-    lookups (chart, crosswalk, code lists) from ``lookup_url``, by default
-    the first database.
+    Chart, crosswalk and code lists come from every database and keep their
+    ``source_id``, so each entity is reported by its own lookups.
     """
     if not databases:
         raise ValueError("no databases given")
-    shared_url = lookup_url or next(iter(databases.values()))
+
+    @cache
+    def read(table: str) -> DataFrame:
+        return read_entity_table(spark, databases, table, properties, buckets, dialect)
 
     def load(name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
-        if name in NESTED_DETAILS:
-            detail, keys, column, fields = NESTED_DETAILS[name]
-            df = nest_details(read_entity_table(spark, databases, name, properties, buckets, dialect),
-                              read_entity_table(spark, databases, detail, properties, buckets, dialect),
-                              keys, column, fields)
-        elif name in PER_ENTITY:
-            df = read_entity_table(spark, databases, name, properties, buckets, dialect)
-        else:
-            df = read_table(spark, shared_url, name, properties)
-        return canonical_order(df, name)
+        return report_table(read, name)
 
     return Ledger(spark, load)

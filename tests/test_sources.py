@@ -3,11 +3,13 @@
 import os
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from pundi.sources import Ledger, SchemaError, validate
-from pundi.sources.jdbc import hash_bucket_predicates, nest_details
+from pundi.sources.database_layout import nest_details
+from pundi.sources.jdbc import hash_bucket_predicates
 from pundi.sources.landing import land_tables, landed_ledger, row_counts
 from tests.helpers import UNIT_1, data_dir, write_tables
 
@@ -66,13 +68,19 @@ def test_landed_tables_give_the_same_report(spark, tmp_path):
     assert sorted(map(tuple, direct)) == sorted(map(tuple, landed))
 
 
-def test_hash_bucket_predicates_cover_nulls_once():
-    clauses = hash_bucket_predicates("no_bukti", 4)
-    assert len(clauses) == 4
-    assert "IS NULL" in clauses[0] and all("IS NULL" not in c for c in clauses[1:])
-    assert [c.rsplit("= ", 1)[-1].rstrip(" OR no_bukti IS NULL)") for c in clauses][1:] == ["1", "2", "3"]
+@pytest.mark.parametrize("dialect", ["sqlserver", "postgresql"])
+@pytest.mark.parametrize("columns", [["no_bukti"], ["kd_unit", "no_bukti"]])
+def test_hash_buckets_hold_every_row_once(dialect, columns):
+    con = duckdb.connect()
+    # Stand-ins for the databases' hash functions; like CHECKSUM they give a number for NULL too.
+    for name in ("CHECKSUM", "hashtext"):
+        con.execute(f"CREATE MACRO {name}(x) AS CAST(coalesce(hash(x), 7) % 4294967296 AS BIGINT) - 2147483648")
+    con.execute("CREATE TABLE t AS SELECT CASE WHEN i % 3 > 0 THEN 'B' || i END AS no_bukti, nullif(i % 5, 0) AS kd_unit FROM range(300) r(i)")
+    clauses = hash_bucket_predicates(columns, 4, dialect)
+    found = [con.execute(f"SELECT count(*) FROM t WHERE {clause}").fetchone()[0] for clause in clauses]
+    assert len(found) == 4 and sum(found) == 300 and min(found) > 0
     with pytest.raises(ValueError):
-        hash_bucket_predicates("no_bukti", 0)
+        hash_bucket_predicates(columns, 0, dialect)
 
 
 def test_nest_details_builds_line_lists(spark):
