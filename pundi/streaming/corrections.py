@@ -1,14 +1,10 @@
 """Journal totals kept current while documents are sent, corrected and withdrawn.
 
-Entities send each document with a version number. A streaming aggregate
-keeps, per document, the greatest version seen, however late or often it
-arrives. Each micro-batch receives the documents that it changed. What the
-replaced version had added is taken back by subtracting it: the batch looks
-up the documents' earlier rows in the store and changes the totals by the
-difference.
-
-Both the documents and the totals are kept by :mod:`pundi.streaming.store`,
-so a repeated batch gives the same result and a restart counts nothing twice.
+Entities send each document with a version number, and only the greatest
+counts, however late or often it arrives. What a replaced version had added
+is taken back by :mod:`pundi.streaming.replacing`, so a repeated batch gives
+the same result and a restart counts nothing twice. Deliveries come as a
+stream or in numbered waves.
 """
 
 from __future__ import annotations
@@ -17,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pundi.functions import total
+from pundi.functions import money, total
 from pundi.operators import without_closing_journals
 from pundi.operators.documents import JOURNAL_KEY
+from pundi.session import new_shared_folder
 from pundi.sources.schemas import ACCT, UNIT
 from pundi.streaming import store
+from pundi.streaming.replacing import SNAPSHOT_EVERY, replace_documents, stored_totals
 
 KEY = ["source_id", "tahun", *UNIT, *ACCT]
+MEASURES = ["debet", "kredit", "n_documents"]
 WITHDRAWN = "hapus"
-SNAPSHOT_EVERY = 50
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
@@ -34,11 +32,6 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*JOURNAL_KEY).agg(F.max(content).alias("content"))
 
 
-def newest_documents(rows: DataFrame) -> DataFrame:
-    """One row per document: its content as of the last batch that changed it."""
-    return rows.groupBy(*JOURNAL_KEY).agg(F.max_by("content", store.BATCH).alias("content"))
-
-
 def document_effects(documents: DataFrame, sign: int) -> DataFrame:
     """What documents add to the totals (``sign`` 1) or took part in before (-1)."""
     valid = without_closing_journals(documents.select(*JOURNAL_KEY, "content.*")).where(
@@ -59,20 +52,8 @@ def journal_totals(effects: DataFrame) -> DataFrame:
 def start_corrections(deliveries: DataFrame, output: str, checkpoint: str, available_now: bool = False,
                       processing_time: str | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the query over the streaming DataFrame ``deliveries``; results go below ``output``."""
-    documents, totals, latest = (f"{output.rstrip('/')}/{name}" for name in ("documents", "totals", "changed"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Written once and read back, as it is needed for the totals and for the store.
-        batch.write.mode("overwrite").parquet(latest)
-        changed = batch.sparkSession.read.schema(batch.schema).parquet(latest)
-        effects = document_effects(changed, 1)
-        if batch_id > 0:
-            same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in JOURNAL_KEY]
-            replaced = store.read_rows(batch.sparkSession, documents, batch_id).alias("old").join(
-                changed.alias("new"), same[0] & same[1] & same[2], "left_semi")
-            effects = effects.unionByName(document_effects(newest_documents(replaced), -1))
-        store.add_batch(journal_totals(effects), batch_id, totals, journal_totals, every=1)
-        store.add_batch(changed, batch_id, documents, newest_documents, snapshot_every)
+        replace_documents(batch, batch_id, output, document_effects, journal_totals, snapshot_every)
 
     writer = (latest_versions(deliveries).writeStream
               .foreachBatch(write)
@@ -87,5 +68,56 @@ def start_corrections(deliveries: DataFrame, output: str, checkpoint: str, avail
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals so far, without keys that no document backs any more."""
-    return (store.read_rows(spark, f"{output.rstrip('/')}/totals").where(F.col("n_documents") > 0)
-            .select(*KEY, "debet", "kredit", "n_documents"))
+    return stored_totals(spark, output).where(F.col("n_documents") > 0).select(*KEY, *MEASURES)
+
+
+# ---------------------------------------------------------------------------
+# Deliveries in numbered waves
+
+
+def add_wave(deliveries: DataFrame, wave: int, output: str) -> DataFrame:
+    """Add one wave of deliveries to the totals below ``output``; return what it changed, key by key.
+
+    Waves are numbered from 0. A wave delivered again changes nothing.
+    ``closing`` is the balance of a changed key after the wave.
+    """
+    replace_documents(latest_versions(deliveries), wave, output, document_effects, journal_totals)
+    spark, totals = deliveries.sparkSession, f"{output.rstrip('/')}/totals"
+    now = F.col(store.BATCH) == wave
+    states = spark.read.parquet(totals).where(F.col(store.BATCH).isin(wave, wave - 1))
+    changes = states.groupBy(*KEY).agg(
+        *[F.sum(F.when(now, F.col(c)).otherwise(-F.col(c))).alias(c) for c in MEASURES],
+        total(F.when(now, F.col("debet") - F.col("kredit"))).alias("closing"))
+    changed = (F.col("debet") != 0) | (F.col("kredit") != 0) | (F.col("n_documents") != 0)
+    return changes.where(changed).select(*KEY, money("debet").alias("debet"), money("kredit").alias("kredit"), "n_documents", "closing")
+
+
+def trial_balance_changes(spark: SparkSession, path: str) -> DataFrame:
+    """What each arrival wave changed in the stored trial balance."""
+    deliveries = spark.read.parquet(f"{path.rstrip('/')}/ta_jurnal_kiriman.parquet")
+    root = new_shared_folder(spark, "waves")
+    waves = sorted(row["gelombang"] for row in deliveries.select("gelombang").distinct().collect())
+    for number, wave in enumerate(waves):
+        changes = add_wave(deliveries.where(F.col("gelombang") == wave), number, f"{root}/balance")
+        changes.select(F.lit(wave).alias("gelombang"), "*").write.mode("overwrite").parquet(f"{root}/changes/wave={number}")
+    return spark.read.parquet(f"{root}/changes").drop("wave")
+
+
+TRIAL_BALANCE_CHANGES_SQL = f"""
+WITH waves AS (SELECT DISTINCT gelombang FROM ta_jurnal_kiriman),
+newest AS (
+  SELECT * FROM (SELECT w.gelombang AS wave, d.*, row_number() OVER (PARTITION BY w.gelombang, source_id, tahun, no_bukti ORDER BY versi DESC) AS n
+                 FROM waves w JOIN ta_jurnal_kiriman d ON d.gelombang <= w.gelombang)
+  WHERE n = 1 AND aksi IS DISTINCT FROM 'hapus' AND kd_jurnal <> 8),
+balance AS (
+  SELECT wave, source_id, tahun, {", ".join(UNIT)}, {", ".join(f"x.{c}" for c in ACCT)}, coalesce(sum(x.debet), 0) AS debet,
+         coalesce(sum(x.kredit), 0) AS kredit, count(DISTINCT no_bukti) AS n_documents
+  FROM (SELECT *, unnest(rincian) AS x FROM newest) GROUP BY ALL),
+steps AS (
+  SELECT wave, {", ".join(KEY)}, debet, kredit, n_documents, debet - kredit AS closing FROM balance
+  UNION ALL
+  SELECT (SELECT min(gelombang) FROM waves WHERE gelombang > wave), {", ".join(KEY)}, -debet, -kredit, -n_documents, 0 FROM balance)
+SELECT wave AS gelombang, {", ".join(KEY)}, sum(debet)::DECIMAL(38,4) AS debet, sum(kredit)::DECIMAL(38,4) AS kredit,
+       sum(n_documents)::BIGINT AS n_documents, sum(closing)::DECIMAL(38,4) AS closing
+FROM steps WHERE wave IS NOT NULL GROUP BY ALL HAVING sum(debet) <> 0 OR sum(kredit) <> 0 OR sum(n_documents) <> 0
+"""

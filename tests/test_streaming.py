@@ -132,28 +132,47 @@ def test_disbursement_stream_counts_documents_once_and_every_copy(spark, tmp_pat
     assert got == {("2022-05-01", 2, Decimal("10.0000")), ("2022-03-22", 1, Decimal("5.0000"))}
 
 
-def test_refresh_replaces_changed_entities_only(spark, tmp_path):
+def test_refresh_merges_changed_documents_only(spark, tmp_path):
     data = _journal()
     other = "keu_t"
     data["ta_pemda"].append({"source_id": other, "tahun": 2022, "nm_pemda": "Pemerintah Kota T"})
     data["ta_saldo_awalak"] = [{"source_id": other, "tahun": 2021, **UNIT_1, **acct((1, 1, 1, 3, 1, 1)),
                                 "d_k": "D", "saldo": Decimal(3)}]
-    full = Ledger.parquet(spark, write_tables(spark, str(tmp_path / "full"), data))
     store = str(tmp_path / "store")
-    refresh.refresh_trial_balance(full, store, [SID, other])
-    # Entity T loses its only input; entity S is untouched.
+
+    def run(number, folder):
+        ledger = Ledger.parquet(spark, write_tables(spark, str(tmp_path / folder), data))
+        changed = {(r.source_id, r.tahun, r.no_bukti) for r in refresh.changed_documents(ledger, store, number).collect()}
+        for _ in range(2):  # A run repeated after a failure gives the same.
+            refresh.refresh_trial_balance(ledger, store, number)
+            got = refresh.read_balance(spark, store, ledger.ta_pemda)
+            assert rows_of(got, KEY) == rows_of(trial_balance_frame(ledger).select(*got.columns), KEY)
+        return changed, {r["source_id"] for r in rows_of(got, KEY)}
+
+    assert run(0, "full")[1] == {SID, other}
+    assert run(1, "again")[0] == set()
+    # Entity T loses its only input; one line of document B changes, one copy of header A goes.
     data["ta_saldo_awalak"] = []
-    changed = Ledger.parquet(spark, write_tables(spark, str(tmp_path / "changed"), data))
-    refresh.refresh_trial_balance(changed, store, [other])
-    refresh.refresh_trial_balance(changed, store, [other])
-    got = rows_of(refresh.read_store(spark, store), KEY)
-    want = rows_of(trial_balance_frame(changed).select(*refresh.read_store(spark, store).columns), KEY)
-    assert got == want
-    assert {r["source_id"] for r in got} == {SID}
-
-
-def test_partition_folder_value():
-    assert refresh.partition_folder_value("a b") == "a b"
-    assert refresh.partition_folder_value("a/b:c") == "a%2Fb%3Ac"
-    assert refresh.partition_folder_value(None) == "__HIVE_DEFAULT_PARTITION__"
-    assert refresh.partition_folder_value("") == "__HIVE_DEFAULT_PARTITION__"
+    data["ta_jurnalsemuaak_rinc"][2]["debet"] = Decimal(8)
+    data["ta_jurnalsemuaak"].pop(0)
+    changed, left = run(2, "changed")
+    assert changed == {(SID, 2022, "journal A"), (SID, 2022, "journal B"), (other, 2022, "opening 1.1.1.1.1.1.3.1.1")}
+    assert left == {SID}
+    assert run(3, "at last")[0] == set()
+
+
+def test_a_wave_delivered_again_changes_nothing(spark, tmp_path):
+    schema = ("source_id string, tahun int, no_bukti string, versi int, aksi string, kd_urusan int, kd_bidang int, kd_unit int, "
+              "kd_jurnal int, rincian array<struct<" + ",".join(f"kd_rek90_{i}:int" for i in range(1, 7))
+              + ",debet:decimal(19,4),kredit:decimal(19,4)>>")
+
+    def wave(number, *versions):
+        rows = [(SID, 2022, "A", version, "simpan", 1, 1, 1, 1, [(1, 1, 1, 3, 1, 1, Decimal(amount), None)]) for version, amount in versions]
+        changes = corrections.add_wave(spark.createDataFrame(rows, schema), number, str(tmp_path / "out"))
+        return [(r.debet, r.n_documents, r.closing) for r in changes.collect()]
+
+    assert wave(0, (2, 5)) == [(5, 1, 5)]
+    # An older version that arrives late changes nothing, nor does the same version again.
+    assert wave(1, (1, 9)) == [] and wave(2, (2, 5)) == []
+    assert wave(3, (3, 7), (2, 5)) == [(2, 0, 7)] and wave(3, (3, 7), (2, 5)) == [(2, 0, 7)]
+    assert [r.debet for r in corrections.current_totals(spark, str(tmp_path / "out")).collect()] == [7]
