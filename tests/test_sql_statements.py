@@ -2,8 +2,9 @@
 
 import pytest
 
-from pundi.plans import analytics, balances, books, quality, registers, summaries
-from pundi.sources import entity_databases, landing
+from pundi.plans import analytics, audit, balances, books, quality, registers, statements, summaries
+from pundi.sources import bucketed, entity_databases, landing
+from pundi.streaming import corrections
 from tests.helpers import assert_same_rows, data_dir
 
 QUERIES = {
@@ -28,6 +29,10 @@ QUERIES = {
     "posted_operating_summary": (summaries.posted_operating_summary, summaries.POSTED_OPERATING_SUMMARY_SQL),
     "posted_summary_formatted": (summaries.posted_summary_formatted, summaries.POSTED_SUMMARY_FORMATTED_SQL),
     "source_landing": (landing.source_landing, landing.SOURCE_LANDING_SQL),
+    "statement_rollup": (statements.statement_rollup, statements.STATEMENT_ROLLUP_SQL),
+    "equity_changes_statement": (statements.equity_changes_statement, statements.EQUITY_CHANGES_SQL),
+    "bucketed_journal_movements": (bucketed.bucketed_journal_movements, balances.JOURNAL_MOVEMENTS_SQL),
+    "trial_balance_changes": (corrections.trial_balance_changes, corrections.TRIAL_BALANCE_CHANGES_SQL),
 }
 for _name in balances.BALANCE_RULES:
     QUERIES[_name] = (getattr(balances, _name), getattr(balances, _name.upper() + "_SQL"))
@@ -40,6 +45,8 @@ for _name in ["general_ledger", "cash_flow_statement", "budget_availability", "d
     QUERIES[_name] = (getattr(books, _name), getattr(books, _name.upper() + "_SQL"))
 for _name in ["source_layout_import", "disbursements_by_own_chart", "lookup_conflicts"]:
     QUERIES[_name] = (getattr(entity_databases, _name), getattr(entity_databases, _name.upper() + "_SQL"))
+for _name in ["journal_number_repair", "audit_payment_sample", "payment_bursts", "similar_payee_names", "circular_postings"]:
+    QUERIES[_name] = (getattr(audit, _name), getattr(audit, _name.upper() + "_SQL"))
 for _name in ["unbalanced_journal_documents", "orphan_journal_lines", "journal_headers_without_lines",
               "duplicate_journal_headers", "unlabelled_accounts", "unmapped_legacy_codes",
               "units_missing_from_reference", "late_dated_journal_entries", "invalid_side_flags",
