@@ -99,15 +99,19 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float, max_ste
               tolerance: float = 1e-3) -> list[list[float]]:
     """Gradient steps towards the target shares; ``members`` has ``posteriors`` and ``n_tokens``.
 
-    Dividing each domain's error by its tokens makes a full step safe.
+    The target totals add up to the largest mix that the scarcest domain
+    allows, and never to more than the last step left. Dividing each
+    domain's error by its tokens makes a full step safe.
     """
     tokens = [F.sum(F.col("n_tokens") * F.col("posteriors")[k]) for k in range(len(targets))]
     available = [value or 0.0 for value in members.agg(*tokens).first()]
+    size = min([sum(available), *(has * max_rate / share for has, share in zip(available, targets) if share > 0)])
     steps: list[list[float]] = []
     while len(steps) < max_steps:
         used = F.col("n_tokens") * rate_of(F.col("posteriors"), steps, max_rate)
         totals = members.agg(*(F.sum(used * F.col("posteriors")[k]) for k in range(len(targets)))).first()
-        step = [((now or 0.0) - share * sum(available)) / max(has, 1.0)
+        size = min(size, sum(now or 0.0 for now in totals))
+        step = [((now or 0.0) - share * size) / max(has, 1.0)
                 for now, share, has in zip(totals, targets, available)]
         if steps and max(abs(a - b) for a, b in zip(step, steps[-1])) < tolerance:
             break
@@ -121,9 +125,9 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
                    text_column: str = "text", max_rate: float = 1.0) -> Column:
     """Column over ``docs`` with ``n_tokens``, ``posteriors`` (in the order of ``targets``) and ``rate``.
 
-    The target of a domain is its share of all tokens in ``docs``. Rates stay
-    within 0 and ``max_rate``, so a domain with too few tokens falls short
-    rather than being repeated without end. Null and empty texts have no
+    The target of a domain is its share of the mix. Rates stay within 0 and
+    ``max_rate``, so where a domain has too few tokens the others are thinned
+    out until the shares are met. Null and empty texts have no
     tokens and get the posteriors of a text without known words. With no
     labelled documents all domains are equally likely.
     """

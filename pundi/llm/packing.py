@@ -23,18 +23,20 @@ from pyspark.sql import functions as F
 from pundi.llm.batches import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Strings that are one token wherever they occur in a text, with their ids.
+WHOLE_TOKENS = {"<|endoftext|>": 50256}
 SEPARATOR = 0
 #: Pieces wait for about this many tokens and are then placed longest first, so short ones fill gaps.
 LOOKAHEAD_TOKENS = 2_000_000
 
 
 def load_encoder(ranks_file: str):
-    """Byte-level BPE encoder from a file of base64 tokens and ranks; special strings are plain text."""
+    """Byte-level BPE encoder from a file of base64 tokens and ranks."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=WHOLE_TOKENS)
 
 
 class OpenSequences:
@@ -98,7 +100,7 @@ def pack(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_colum
         for batch in batches:
             held, n_held = [], 0
             for row, text in enumerate(batch.column(1)):
-                tokens = np.append(np.asarray(encoder.encode_ordinary(text.as_py() or ""), "<u4"),
+                tokens = np.append(np.asarray(encoder.encode(text.as_py() or "", allowed_special="all"), "<u4"),
                                    np.uint32(SEPARATOR))
                 held.append((row, tokens))
                 n_held += len(tokens)

@@ -9,11 +9,8 @@ names and words that keep such company.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from math import log
 
 import pyarrow as pa
@@ -21,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pundi.llm.batches import read_table
+from pundi.operators.joins import broadcast_if_small
+from pundi.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Domain and path prefix with the verdict; the longest rule that fits an address wins.
@@ -30,6 +29,8 @@ RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "al
 UNWANTED = ("adult", "ads", "bets", "betting", "casino", "gambling", "malware", "pills", "poker", "porn", "sex", "spam",
             "viagra", "warez", "xxx")
 MAX_WORD = 24
+#: Scored runs of letters, up to which they are sent to every task.
+MAX_BROADCAST_RUNS = 200_000
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -74,75 +75,94 @@ class WordSplitter:
         return words[::-1]
 
 
-def word_counts(pages: DataFrame, most: int) -> dict[str, int]:
-    """The ``most`` frequent words in the pages' text and in hyphenated host names, counted over all pages."""
+def word_counts(pages: DataFrame) -> DataFrame:
+    """``word`` and ``count`` in the pages' text and in hyphenated host names."""
     text = F.split(F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), "<[^>]*>", " ")), "[^a-z]+")
     names = F.flatten(F.transform(F.filter(F.split("host", r"\."), lambda name: name.contains("-")),
                                   lambda name: F.split(name, "[^a-z]+")))
-    rows = (pages.select(F.explode(F.concat(text, names)).alias("word"))
-            .filter(F.length("word").between(2, MAX_WORD)).groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(most).collect())
-    return {row["word"]: row["count"] for row in rows}
+    return (pages.select(F.explode(F.concat(text, names)).alias("word"))
+            .filter(F.length("word").between(2, MAX_WORD)).groupBy("word").count())
 
 
-def address_words(host: str, path: str, split) -> list[str]:
-    """Words of host and path; ``split`` takes a run of letters apart."""
-    return [word for run in re.findall("[a-z]+", host + " " + path.lower()) for word in split(run)]
+def split_runs(runs: DataFrame, counts: DataFrame, unwanted: tuple[str, ...]) -> DataFrame:
+    """``runs`` with their most likely ``words``.
+
+    Only the counts of words that occur within a run travel with it, so the
+    dictionary may be of any size. Unwanted words are known even if no text holds them.
+    """
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    given = runs.sparkSession.createDataFrame([(word, max(1, total // 1_000_000)) for word in unwanted], "word string, count long")
+    known = counts.unionByName(given).groupBy("word").agg(F.sum("count").alias("count"))
+    total += len(unwanted) * max(1, total // 1_000_000)
+
+    starts = F.sequence(F.lit(1), F.length("run"))
+    lengths = F.sequence(F.lit(1), F.lit(MAX_WORD))
+    parts = F.array_distinct(F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda n: F.substr("run", start, n)))))
+    inside = (runs.select("run", F.explode(parts).alias("word")).join(known, "word")
+              .groupBy("run").agg(F.collect_list(F.struct("word", "count")).alias("known")))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [WordSplitter({word["word"]: word["count"] for word in known or ()}, total).split(run)
+                     for run, known in zip(*(batch.column(name).to_pylist() for name in ("run", "known")))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(words, pa.list_(pa.string()))],
+                                             names=[*batch.schema.names[:-1], "words"])
+
+    return runs.join(inside, "run", "left").select("run", "bad", "good", "known").mapInArrow(
+        split, "run string, bad long, good long, words array<string>")
+
+
+def unwanted_names(names: DataFrame, counts: DataFrame, unwanted: tuple[str, ...]) -> DataFrame:
+    """The ``names`` that naive Bayes finds likelier among unwanted addresses.
+
+    ``names`` holds the distinct runs of letters in addresses, joined by
+    spaces, whether they are ``marked`` by an unwanted word, and their number ``n``.
+    """
+    def of_kind(marked: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("marked") == marked, F.col("n"))), F.lit(0))
+
+    pages = names.agg(of_kind(True), of_kind(False)).first()
+    held = names.filter("names <> ''").select("names", "marked", "n", F.explode(F.split("names", " ")).alias("run"))
+    runs = split_runs(held.groupBy("run").agg(of_kind(True).alias("bad"), of_kind(False).alias("good")), counts, unwanted).checkpoint()
+    words = (runs.select("bad", "good", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    n_words, *totals = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("bad", "good"))).first()
+    odds = sum(sign * F.log((F.col(c) + 1) / float(total + n_words + 1)) for sign, c, total in zip((1, -1), ("bad", "good"), totals))
+    scores = (runs.select("run", F.explode("words").alias("word")).join(words.select("word", odds.alias("odds")), "word")
+              .groupBy("run").agg(F.sum("odds").alias("odds")))
+    prior = log(pages[0] + 1) - log(pages[1] + 1)
+    scored = held.select("names", "marked", "run").join(broadcast_if_small(scores.checkpoint(), MAX_BROADCAST_RUNS), "run")
+    # An address counts once, marked or not, as its names say which; sums are rounded, as their order may change.
+    return (scored.groupBy("names", "marked").agg(F.round(F.sum("odds") + prior, 9).alias("odds"))
+            .filter("odds > 0").select("names").distinct())
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: tuple[str, ...] = UNWANTED,
-               id_column: str = "page_id", vocabulary: int = 50_000) -> DataFrame:
+               id_column: str = "page_id") -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that fits (or null) and the ``verdict`` on every row.
 
     ``pages`` has ``url`` and ``html``. An address is blocked without a rule
-    if naive Bayes finds it likelier among unwanted ones. Addresses without
-    words, null ones included, are allowed. Repeated rows are judged alike,
-    null ids are kept, other columns are ignored and no rows give no rows.
+    if naive Bayes finds it likelier among unwanted ones; all words count.
+    Addresses without words, null ones included, are allowed. Repeated rows
+    are judged alike, null ids are kept, other columns are ignored and no
+    rows give no rows.
     """
-    pages = pages.select(F.col(id_column).alias("page_id"), "url", "html")
-    host, path = address_parts(F.col("url"))
-    parts = pages.select("page_id", "html", F.coalesce(host, F.lit("")).alias("host"),
-                         F.coalesce(path, F.lit("")).alias("path"))
-    counts = Counter(word_counts(parts, vocabulary))
-    counts.update({word: max(1, sum(counts.values()) // 1_000_000) for word in unwanted})
-    splitter = WordSplitter(dict(counts), sum(counts.values()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = lru_cache(100_000)(splitter.split)
-        for batch in batches:
-            seen = Counter()
-            for host, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                bad = not set(unwanted).isdisjoint(re.findall("[a-z]+", host))
-                seen.update((word, bad) for word in ["", *address_words(host, path, split)])
-            rows = [(word, bad, n) for (word, bad), n in seen.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["word", "bad", "n"])
-
-    totals = (parts.select("host", "path").mapInArrow(count, "word string, bad boolean, n long")
-              .groupBy("word").agg(*(F.sum(F.when(F.col("bad") == bad, F.col("n")).otherwise(0)).alias(name)
-                                     for name, bad in (("bad", True), ("good", False)))))
-    rows = totals.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(vocabulary).collect()
-    n_bad, n_good = (sum(row[name] for row in rows if row["word"]) + len(rows) for name in ("bad", "good"))
-    odds = {row["word"]: log((row["bad"] + 1) / n_bad) - log((row["good"] + 1) / n_good) for row in rows if row["word"]}
-    prior = next((log(row["bad"] + 1) - log(row["good"] + 1) for row in rows if not row["word"]), 0.0)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = lru_cache(100_000)(splitter.split)
-        for batch in batches:
-            blocked = []
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                words = address_words(host, path, split)
-                blocked.append(bool(words) and prior + sum(odds.get(word, 0.0) for word in words) > 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocked, pa.bool_())],
-                                             names=[*batch.schema.names, "blocked"])
-
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    judged = parts.select("page_id", "host", "path").mapInArrow(
-        judge, f"page_id {id_type}, host string, path string, blocked boolean")
+    ensure_checkpoint_dir(pages.sparkSession)
+    host, path = (F.coalesce(part, F.lit("")) for part in address_parts(F.col("url")))
+    parts = pages.select(F.col(id_column).alias("page_id"), "html", host.alias("host"), path.alias("path"))
+
+    def runs(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+
+    named = parts.withColumn("names", F.array_join(F.concat(runs(F.col("host")), runs(F.col("path"))), " "))
+    marked = F.arrays_overlap(runs(F.col("host")), F.array(*map(F.lit, unwanted)))
+    names = named.groupBy("names", marked.alias("marked")).agg(F.count("*").alias("n")).checkpoint()
+    blocked = unwanted_names(names, word_counts(parts), unwanted).withColumn("blocked", F.lit(True))
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.lit(None).cast("string")
     for name, verdict in rules.items():
         by_rule = F.when(F.col("rule") == name, verdict).otherwise(by_rule)
-    return judged.withColumn("rule", rule).select(
+    return named.drop("html").join(blocked, "names", "left").withColumn("rule", rule).select(
         "page_id", "host", "path", "rule",
         F.coalesce(by_rule, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"))
 

@@ -256,6 +256,79 @@ def test_licences(spark, docs, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
+def test_licence_notices_as_they_stand_in_source_files(spark):
+    # The opening lines of real source files, wrapped and commented.
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+# copies of the Software, and to permit persons to whom the Software is
+# furnished to do so, subject to the following conditions:
+#
+# The above copyright notice shall be included."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice"""
+    gpl = """// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or
+// (at your option) any later version."""
+    rows = [(1, mit), (2, bsd), (3, gpl), (4, gpl.replace("version 3", "version 2")), (5, "Permission is hereby\ngranted to leave.")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["licence"] for row in found} == {1: "MIT", 2: "BSD-3-Clause", 3: "GPL-3.0", 4: "GPL-2.0", 5: None}
+
+
+def test_licences_equal_a_search_of_all_templates(spark):
+    draw, texts = random.Random(6), [text for group in licences.TEMPLATES.values() for text in group]
+    rows = []
+    for k in range(60):
+        words = draw.choice(texts).strip(".:").split()
+        for _ in range(draw.randrange(len(words) // 3 + 1)):
+            words[draw.randrange(len(words))] = "other"
+        rows.append((k, " ".join(words).replace(". ", " ")))
+
+    def dice(a, b):
+        a, b = set(licences.normal_bigrams(a)), set(licences.normal_bigrams(b))
+        return 2 * len(a & b) / (len(a) + len(b))
+
+    expected = {k: min((-dice(text, template), name) for name, group in licences.TEMPLATES.items() for template in group) for k, text in rows}
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["licence"] for row in found} == {k: name if -order >= 0.8 else None for k, (order, name) in expected.items()}
+
+
+def test_mixing_thins_out_the_rest_when_a_domain_is_scarce(spark):
+    # Made-up texts: nine in ten are plain, and half of the mix shall be rude.
+    texts = [(k, " ".join(random.Random(k).choices(PLAIN if k % 10 else [f"{RUDE[0]}{end}" for end in ENDINGS], k=40))) for k in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, "rude").otherwise("plain").alias("domain"))
+    facts = docs.select(mixing.document_rates(docs, labelled, {"plain": 0.5, "rude": 0.5}).alias("f")).select("f.*")
+    plain, rude = facts.agg(*(F.sum(F.col("n_tokens") * F.col("rate") * F.col("posteriors")[k]) for k in (0, 1))).first()
+    assert abs(rude / (plain + rude) - 0.5) < 0.01 and rude > 0.95 * 40 * 40
+
+
+def test_whole_tokens_in_texts(spark, tmp_path):
+    import tokenizers
+
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "plain  text \n <|endoftext|>\n  more", "<|endoftext"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for row in packing.pack_documents(spark, str(tmp_path)).collect():
+        ids = np.array([*tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids, 0], "<u4")
+        assert (row["length"], row["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
+def test_addresses_are_judged_by_all_their_words(spark):
+    # Rare unwanted words count as much as common ones, in a text with many other words.
+    filler = " ".join(f"w{chr(97 + a)}{chr(97 + b)}{chr(97 + c)}" for a in range(20) for b in range(20) for c in range(10))
+    pages = [(k, f"http://free-warez.site{k}.org/zyxwv/1", "zyxwv") for k in range(6)]
+    pages += [(100 + k, f"http://garden.site{k}.org/walks/1", filler) for k in range(40)]
+    pages += [(200, "http://freewarez.org/zyxwv", ""), (201, "http://gardenwalks.org/", ""), (202, "http://freewarez.org/zyxwv", "")]
+    found = {row["page_id"]: row["verdict"] for row in urls.judge_urls(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), rules={}).collect()}
+    assert {k for k, verdict in found.items() if verdict == "block"} == {0, 1, 2, 3, 4, 5, 200, 202}
+    assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, html string, names string, run int")).count() == 0
+
+
 def test_pipeline_keeps_columns(spark, docs):
     import corpus_pipeline
 
