@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,26 @@ def fiscal_context(ta_pemda: DataFrame) -> DataFrame:
                          entity_folder(label).alias("entity_dir"))
 
 
+# Tables of fiscal years made from `ta_pemda`, with their offset, and the distinct current years
+# of each `ta_pemda` already fetched: several inputs of a report need them.
+_MADE_FROM: WeakKeyDictionary[DataFrame, tuple[DataFrame, int]] = WeakKeyDictionary()
+_FETCHED: WeakKeyDictionary[DataFrame, list[int]] = WeakKeyDictionary()
+
+
 def current_years(ta_pemda: DataFrame, offset: int = 0) -> DataFrame:
     """``(source_id, tahun)`` of each entity's fiscal year plus ``offset``."""
     ctx = fiscal_context(ta_pemda)
-    return ctx.select("source_id", (F.col("tahun") + F.lit(offset)).alias("tahun"))
+    years = ctx.select("source_id", (F.col("tahun") + F.lit(offset)).alias("tahun"))
+    _MADE_FROM[years] = ta_pemda, offset
+    return years
+
+
+def distinct_years(years: DataFrame) -> list[int]:
+    """The few distinct years of a table from :func:`current_years`, fetched once per ``ta_pemda``."""
+    ta_pemda, offset = _MADE_FROM[years]
+    if ta_pemda not in _FETCHED:
+        _FETCHED[ta_pemda] = sorted(row["tahun"] for row in fiscal_context(ta_pemda).select("tahun").distinct().collect())
+    return [year + offset for year in _FETCHED[ta_pemda]]
 
 
 def in_years(df: DataFrame, years: DataFrame) -> DataFrame:
@@ -46,7 +64,7 @@ def in_years(df: DataFrame, years: DataFrame) -> DataFrame:
     literals, so a copy partitioned by year only reads those folders; the
     join then picks each entity's own year.
     """
-    wanted = sorted(row["tahun"] for row in years.select("tahun").distinct().collect() if row["tahun"] is not None)
+    wanted = distinct_years(years)
     return df.where(F.col("tahun").isin(wanted)).join(years, ["source_id", "tahun"], "left_semi")
 
 

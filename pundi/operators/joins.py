@@ -1,11 +1,9 @@
 """Join helpers: null-safe lookups and outer joins that spread NULL keys.
 
-Spark chooses the join algorithm: lookups whose right side is small (charts,
-code lists, per-entity unit lists of a few entities) become broadcast hash
-joins under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution,
-and fall back to sort-merge joins when the measured side is too large. No
-broadcast is forced here, because unit lists grow with the number of
-entities.
+A lookup is sent to every task only where its measured size allows it.
+Otherwise Spark chooses the join: a broadcast under
+``spark.sql.autoBroadcastJoinThreshold`` or decided by adaptive execution
+from measured sizes, else a sort-merge join.
 """
 
 from __future__ import annotations

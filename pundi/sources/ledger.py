@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pundi.sources.schemas import REQUIRED, validate
 
@@ -46,11 +49,14 @@ class Ledger:
             self._frames[name] = validate(self._loader(name), name)
         return self._frames[name]
 
-    def has_at_most(self, name: str, max_rows: int) -> bool:
-        """Whether table ``name`` holds at most ``max_rows`` rows (counted once, bounded)."""
+    def has_at_most(self, name: str, max_rows: int, max_text: int = 256 << 20) -> bool:
+        """Whether table ``name`` holds at most ``max_rows`` rows and ``max_text`` bytes of text (measured once, bounded)."""
         key = (name, max_rows)
         if key not in self._small:
-            self._small[key] = self.table(name).limit(max_rows + 1).count() <= max_rows
+            rows = self.table(name).limit(max_rows + 1)
+            text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in rows.dtypes if kind == "string"]
+            n_rows, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(reduce(add, text, F.lit(0))), F.lit(0))).first()
+            self._small[key] = n_rows <= max_rows and size <= max_text
         return self._small[key]
 
     def with_table(self, name: str, df: DataFrame) -> "Ledger":

@@ -111,3 +111,11 @@ def test_fiscal_year_prunes_landed_folders(spark, tmp_path, odd):
     scans = [line for line in plan.split("\n") if "PartitionFilters" in line and "debet" in line]
     assert scans and all("tahun" in line.split("PartitionFilters")[1].split("PushedFilters")[0] and (
         " IN " in line or "= 20" in line) for line in scans)
+
+
+def test_lookups_with_much_text_are_not_broadcast(spark):
+    units = spark.createDataFrame([("a", 1, 1, k, None, "x" * 1000) for k in range(50)],
+                                  "source_id string, kd_urusan int, kd_bidang int, kd_unit int, kd_unit90 string, nm_unit string")
+    assert Ledger.from_frames(spark, {"ref_unit": units}).has_at_most("ref_unit", 50)
+    assert not Ledger.from_frames(spark, {"ref_unit": units}).has_at_most("ref_unit", 49)
+    assert not Ledger.from_frames(spark, {"ref_unit": units}).has_at_most("ref_unit", 50, max_text=49_000)
