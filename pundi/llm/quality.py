@@ -109,9 +109,10 @@ def first_rejection(measures: Measures, rules: tuple[Rule, ...]) -> str | None:
     return next((rule.name for rule in rules if rule.rejects(measures)), None)
 
 
-def sample_texts(docs: DataFrame, text_column: str, rows: int) -> list[str | None]:
-    """Up to ``rows`` texts to time rules on; which ones they are affects speed only."""
-    return [row[0] for row in docs.select(text_column).limit(rows).collect()]
+def sample_texts(docs: DataFrame, text_column: str, rows: int, max_chars: int = 50_000) -> list[str | None]:
+    """Up to ``rows`` texts of at most ``max_chars`` to time rules on; which ones they are affects speed only."""
+    short = F.coalesce(F.length(text_column), F.lit(0)) <= max_chars
+    return [row[0] for row in docs.select(text_column).filter(short).limit(rows).collect()]
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -143,7 +144,11 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 def keep_good(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES,
               sample_rows: int = 300) -> DataFrame:
-    """The rows of ``docs`` that every rule accepts, with all their columns as they were."""
+    """The rows of ``docs`` that every rule accepts, with all their columns as they were.
+
+    Null and empty texts have no words and are judged like other short ones.
+    Rows that repeat stay or go together, and an empty table stays empty.
+    """
     ordered = order_rules(sample_texts(docs, text_column, sample_rows), rules)
     place = docs.columns.index(text_column)
 

@@ -200,15 +200,17 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
                      shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` left when one document of each group of near-duplicates stays.
 
-    The one with the smallest id stays, with all its columns. Of rows that
-    repeat both id and text one stays; rows without an id stay unless an
-    equal text without id was there before.
+    The one with the smallest id stays, with all its columns. An id with
+    several texts stands for as many documents. Of rows that repeat both id
+    and text one stays; rows without an id stay unless an equal text without
+    id was there before.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    gone = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    digest = free_name(docs, "text_digest")
-    return (docs.join(gone, docs[id_column] == gone["doc_id"], "left_anti")
-            .withColumn(digest, F.xxhash64(text_column)).dropDuplicates([id_column, digest]).drop(digest))
+    key = free_name(docs, "document")
+    named = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"))
+    keyed = docs.withColumn(key, named)
+    gone = (near_duplicates(keyed, key, text_column, shingle_words, max_bits)
+            .filter("doc_id <> component_id and not doc_id.unnamed").select("doc_id").distinct())
+    return keyed.join(gone, keyed[key] == gone["doc_id"], "left_anti").dropDuplicates([key]).drop(key)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,17 +149,16 @@ def fit(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_co
         picked = rows if picked is None else picked.union(rows)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sample = (texts.filter(F.length("text") <= max_chars).join(F.broadcast(picked), "doc_id")
-              .select("doc_id", "text", F.col("toxic").cast("int")).repartition(1).sortWithinPartitions("doc_id", "text"))
+              .select("doc_id", "text", F.col("toxic").cast("int")).repartition(1).sortWithinPartitions("doc_id", "text")
+              .select("text", "toxic"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, schema=pa.schema(
-            [("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.int32())])).to_pydict()
+        rows = pa.Table.from_batches(batches, schema=pa.schema([("text", pa.string()), ("toxic", pa.int32())])).to_pydict()
         model = train(rows["text"], rows["toxic"])
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.ngram_scores.tobytes()]), pa.array([model.bias])], names=["ngram_scores", "bias"])
 
-    found = sample.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        run, "ngram_scores binary, bias double").collect()
+    found = sample.mapInArrow(run, "ngram_scores binary, bias double").collect()
     if not found:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     return ToxicityModel(np.frombuffer(found[0]["ngram_scores"], np.float32), found[0]["bias"])

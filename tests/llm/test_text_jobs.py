@@ -329,6 +329,20 @@ def test_addresses_are_judged_by_all_their_words(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, html string, names string, run int")).count() == 0
 
 
+def test_an_id_with_two_texts_is_two_documents(spark):
+    one, two = sentences(1, 60), sentences(2, 60)
+    rows = [(1, one), (2, one), (2, two), (3, two), (None, one), (None, one)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"] or 0, row["text"]) for row in kept) == sorted([(1, one), (2, two), (0, one)])
+
+
+def test_toxicity_with_ids_of_text(spark):
+    texts = [(f"d{k}", f"you {RUDE[k % 2]}{ENDINGS[k % 5]}" if k % 2 else sentences(k, 8), k % 2) for k in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id string, text string, toxic int")
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score_documents(docs, toxicity.fit(docs, docs.select("doc_id", "toxic"))).collect()}
+    assert min(scores[f"d{k}"] for k in range(1, 60, 2)) > max(scores[f"d{k}"] for k in range(0, 60, 2))
+
+
 def test_pipeline_keeps_columns(spark, docs):
     import corpus_pipeline
 
