@@ -29,7 +29,7 @@ RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "al
 UNWANTED = ("adult", "ads", "bets", "betting", "casino", "gambling", "malware", "pills", "poker", "porn", "sex", "spam",
             "viagra", "warez", "xxx")
 MAX_WORD = 24
-#: Scored runs of letters, up to which they are sent to every task.
+#: Scored runs of letters, and unwanted addresses' letters, up to which they are sent to every task.
 MAX_BROADCAST_RUNS = 200_000
 
 
@@ -157,12 +157,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: tuple[
     named = parts.withColumn("names", F.array_join(F.concat(runs(F.col("host")), runs(F.col("path"))), " "))
     marked = F.arrays_overlap(runs(F.col("host")), F.array(*map(F.lit, unwanted)))
     names = named.groupBy("names", marked.alias("marked")).agg(F.count("*").alias("n")).checkpoint()
-    blocked = unwanted_names(names, word_counts(parts), unwanted).withColumn("blocked", F.lit(True))
+    blocked = unwanted_names(names, word_counts(parts), unwanted).withColumn("blocked", F.lit(True)).checkpoint()
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.lit(None).cast("string")
     for name, verdict in rules.items():
         by_rule = F.when(F.col("rule") == name, verdict).otherwise(by_rule)
-    return named.drop("html").join(blocked, "names", "left").withColumn("rule", rule).select(
+    return named.drop("html").join(broadcast_if_small(blocked, MAX_BROADCAST_RUNS), "names", "left").withColumn("rule", rule).select(
         "page_id", "host", "path", "rule",
         F.coalesce(by_rule, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict"))
 
