@@ -1,11 +1,13 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 Reference vectors, the pivots, are drawn from the data and lie well apart, so
-that a dense group shares its pivots however large it is. Each vector is
-described by its nearest pivots in order, and stored in the inverted list of
-each of them. Vectors that share a list and at least a minimum number of
+that a dense group shares its pivots however large it is. What all vectors
+have in common is taken off first, or they would all be near the same pivots.
+Each vector is described by its nearest pivots in order, and stored in their
+inverted lists. Vectors that share a list and at least a minimum number of
 pivots are candidates; their cosine decides. A pair is judged only in the
-list of the lowest pivot that both share, so each link counts once.
+list of the lowest pivot that both share, so each link counts once. Long
+lists are split by the next pivot that both share.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pundi.session import ensure_checkpoint_dir
 BLOCK = 1024
 #: Vectors to a pivot, and the bounds of the number of pivots.
 PER_PIVOT, MIN_PIVOTS, MAX_PIVOTS = 50, 32, 4096
+#: Rows from which an inverted list counts as long.
+LONG_LIST = 16 * BLOCK
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -41,29 +45,66 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def spread_out(drawn: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The unit vectors left when none may lie within twice the angle of ``min_cosine`` of an earlier one.
+def choose_pivots(drawn: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pivots from drawn unit vectors, and the centre that vectors are seen from.
 
-    Vectors linked to a common one are at most that far apart, so they don't
-    get several pivots whose order differs from member to member.
+    Vectors linked to a common one lie at most twice the angle of
+    ``min_cosine`` apart. None of the pivots are that close, so such vectors
+    don't get several pivots whose order differs from member to member. Where
+    even unrelated vectors are nearly that close, 0.6 of the closeness of a
+    link is the limit instead. Both are measured from the centre.
     """
-    kept = np.zeros(len(drawn), bool)
-    for k, closeness in enumerate(drawn @ drawn.T):
-        kept[k] = not (closeness[kept] >= 2 * max(min_cosine, 0) ** 2 - 1).any()
-    return drawn[kept]
+    centre = drawn.mean(0)
+    usual = max(0.0, (len(drawn) * centre @ centre - 1) / max(1, len(drawn) - 1))
+    link = max(0.0, (min_cosine - usual) / max(1 - usual, 1e-9))
+    seen = drawn - centre
+    seen = seen[np.linalg.norm(seen, axis=1) > 1e-6]
+    if not len(seen):
+        return np.ones((1, drawn.shape[1])), centre
+    seen = unit(seen)
+    kept = np.zeros(len(seen), bool)
+    for k, closeness in enumerate(seen @ seen.T):
+        kept[k] = not (closeness[kept] >= max(2 * link ** 2 - 1, 0.6 * link)).any()
+    return seen[kept], centre
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """Positions of each vector's nearest pivots, nearest first."""
-    closeness = vectors @ pivots.T
     nearest = min(nearest, len(pivots))
-    top = np.argpartition(-closeness, nearest - 1, axis=1)[:, :nearest]
-    return np.take_along_axis(top, np.argsort(-np.take_along_axis(closeness, top, 1), axis=1, kind="stable"), 1)
+    found = np.empty((len(vectors), nearest), np.int32)
+    for first in range(0, len(vectors), BLOCK):
+        closeness = vectors[first:first + BLOCK] @ pivots.T
+        top = np.argpartition(-closeness, nearest - 1, axis=1)[:, :nearest]
+        order = np.argsort(-np.take_along_axis(closeness, top, 1), axis=1, kind="stable")
+        found[first:first + BLOCK] = np.take_along_axis(top, order, 1)
+    return found
 
 
-def judge_group(vectors: np.ndarray, prefixes: np.ndarray, pivot: int, weights: np.ndarray, side: np.ndarray,
-                label: np.ndarray, min_shared: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of one group: for each vector the number of vectors linked here, and one it is connected to."""
+def split_long(lists: DataFrame, n_seconds: int) -> DataFrame:
+    """``lists`` with a column ``second``: the next shared pivot that a long list is split by, or null.
+
+    ``ranked`` holds a vector's pivots in ascending order, of which the first
+    ``n_seconds`` can be the second one of a pair. A list is only split where
+    that leaves fewer pairs to compare, which it doesn't inside a dense group.
+    """
+    seconds = F.filter(F.slice("ranked", 1, n_seconds), lambda pivot: pivot > F.col("pivot"))
+    long = lists.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > LONG_LIST)
+    split = (lists.select("bucket", seconds.alias("seconds")).join(long, "bucket")
+             .select("bucket", "size", F.explode("seconds").alias("second")).groupBy("bucket", "size", "second").count()
+             .groupBy("bucket", "size").agg(F.sum(F.col("count").cast("double") ** 2).alias("pairs"))
+             .filter(F.col("pairs") < F.col("size").cast("double") ** 2).select("bucket", F.lit(True).alias("split")))
+    return (lists.join(split, "bucket", "left")
+            .withColumn("second", F.explode(F.when(F.col("split"), seconds).otherwise(F.array(F.lit(None).cast("int")))))
+            .withColumn("bucket", F.when(F.col("split"), F.xxhash64("kind", "pivot", "second")).otherwise(F.col("bucket")))
+            .drop("split"))
+
+
+def judge_group(vectors: np.ndarray, prefixes: np.ndarray, pivot: int, n_below: int, weights: np.ndarray,
+                side: np.ndarray, label: np.ndarray, min_shared: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of one group: for each vector the number of vectors linked here, and one it is connected to.
+
+    Pairs judged here share ``n_below`` pivots below ``pivot``; all others belong to another group.
+    """
     size = len(vectors)
     known, place = np.unique(prefixes, return_inverse=True)
     holds = np.zeros((size, len(known)), np.float32)
@@ -72,7 +113,7 @@ def judge_group(vectors: np.ndarray, prefixes: np.ndarray, pivot: int, weights:
     crossing, links, root = bool(side.any()), np.zeros(size, np.int64), np.arange(size)
     for first in range(0, size, 256):
         rows = slice(first, first + 256)
-        near = (holds[rows] @ holds.T >= min_shared) & (below[rows] @ below.T == 0) & (label[rows, None] == label)
+        near = (holds[rows] @ holds.T >= min_shared) & (below[rows] @ below.T == n_below) & (label[rows, None] == label)
         near &= vectors[rows] @ vectors.T >= min_cosine
         if crossing:
             near &= side[rows, None] != side
@@ -84,8 +125,8 @@ def judge_group(vectors: np.ndarray, prefixes: np.ndarray, pivot: int, weights:
 
 
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                 label_column: str = "label", min_cosine: float = 0.93, nearest: int = 8,
-                 min_shared: int = 2) -> DataFrame:
+                 label_column: str = "label", min_cosine: float = 0.93, nearest: int = 12,
+                 min_shared: int = 3) -> DataFrame:
     """Links between vectors of equal label whose cosine is at least ``min_cosine``.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and
@@ -112,9 +153,9 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, distinct.count() // PER_PIVOT))
     drawn = [row[0] for row in distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(n_pivots).select("vector").collect()]
     width = max(map(len, drawn), default=1)
-    pivots = (spread_out(unit(np.array([x + [0.0] * (width - len(x)) for x in drawn])), min_cosine) if drawn
-              else np.ones((1, 1)))
+    pivots, centre = choose_pivots(unit(np.array([x + [0.0] * (width - len(x)) for x in drawn] or [[1.0]])), min_cosine)
     min_shared = min(min_shared, len(pivots))
+    n_lists = min(nearest, len(pivots)) - min_shared + 1  # the lowest shared pivot is among each vector's lowest ones
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,15 +165,19 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
                 values = vector.values.to_numpy()[:width]
                 padded[row, :len(values)] = values
             padded[~padded.any(1), 0] = 1  # all components lie beyond the pivots' width
-            found = nearest_pivots(unit(padded), pivots, nearest)
+            found = nearest_pivots(unit(padded) - centre, pivots, nearest)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(list(found.astype(np.int32)), pa.list_(pa.int32()))],
+                [*batch.columns, pa.array(list(found), pa.list_(pa.int32()))],
                 names=[*batch.schema.names, "pivots"])
 
     described = distinct.select("first_id", "copies", "kind", "vector").mapInArrow(
-        describe, "first_id long, copies long, kind long, vector array<double>, pivots array<int>")
-    lists = (described.select("*", F.explode("pivots").alias("pivot"))
+        describe, "first_id long, copies long, kind long, vector array<double>, pivots array<int>").checkpoint()
+    lists = (described.withColumn("ranked", F.sort_array("pivots"))
+             .withColumn("pivot", F.explode(F.slice("ranked", 1, n_lists)))
              .withColumn("bucket", F.xxhash64("kind", "pivot")))
+    lists = split_long(lists, n_lists + 1) if min_shared > 1 else lists.withColumn("second", F.lit(None).cast("int"))
+    lists = lists.withColumn("n_below", F.col("second").isNotNull().cast("int")).withColumn(
+        "pivot", F.coalesce("second", "pivot")).drop("ranked", "second")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, GROUP):
@@ -141,10 +186,10 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
                 if end - start < 2:
                     continue
                 group = table.slice(start, end - start)
-                column = {name: group.column(name).to_numpy() for name in ("first_id", "copies", "kind", "pivot", "side")}
+                column = {name: group.column(name).to_numpy() for name in ("first_id", "copies", "kind", "pivot", "n_below", "side")}
                 links, root = judge_group(
                     unit(matrix(group.column("vector"))), matrix(group.column("pivots")), column["pivot"][0],
-                    column["copies"], column["side"], column["kind"], min_shared, min_cosine)
+                    column["n_below"][0], column["copies"], column["side"], column["kind"], min_shared, min_cosine)
                 linked = links > 0
                 if linked.any():
                     yield pa.RecordBatch.from_arrays(

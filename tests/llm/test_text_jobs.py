@@ -158,6 +158,41 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert all(found[k]["n_links"] == 0 and found[k]["component_id"] == k for k, *_ in odd)
 
 
+def vectors_with_a_common_direction(size, copies):
+    """Unit vectors whose usual cosine is 0.8; the last ones lie at a cosine of 0.935 to 0.99 to the first."""
+    draw = np.random.default_rng(7)
+    points = vectors.unit(0.8 ** 0.5 * vectors.unit(draw.normal(size=(1, 64))) + 0.2 ** 0.5 * vectors.unit(draw.normal(size=(size, 64))))
+    aside = draw.normal(size=(copies, 64))
+    aside = vectors.unit(aside - (aside * points[:copies]).sum(1, keepdims=True) * points[:copies])
+    cosine = draw.uniform(0.935, 0.99, size=(copies, 1))
+    points[-copies:] = cosine * points[:copies] + (1 - cosine ** 2) ** 0.5 * aside
+    return points
+
+
+def test_few_vectors_with_a_common_direction_are_candidates():
+    points = vectors_with_a_common_direction(10_000, 1000)
+    pivots, centre = vectors.choose_pivots(points[::50], 0.93)
+    near = vectors.nearest_pivots(points - centre, pivots, 12)
+    holds = np.zeros((len(points), len(pivots)), np.float32)
+    np.put_along_axis(holds, near, 1, axis=1)
+    shared = holds @ holds.T >= 3
+    assert shared.mean() < 0.1
+    assert shared[np.arange(1000), np.arange(9000, 10_000)].mean() >= 0.99
+
+
+@pytest.mark.parametrize("long_list", [30, 10_000])
+def test_split_lists_lose_and_repeat_no_link(spark, monkeypatch, long_list):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    monkeypatch.setattr(vectors, "LONG_LIST", long_list)
+    monkeypatch.setattr(vectors, "PER_PIVOT", 20)
+    points = vectors_with_a_common_direction(1500, 300)
+    found = vectors.link_vectors(spark.createDataFrame(
+        [(k, point.tolist(), 1) for k, point in enumerate(points)], "vec_id long, embedding array<double>, label int"))
+    got = np.array([row["n_links"] for row in found.orderBy("vec_id").collect()])
+    wanted = (points @ points.T >= 0.93).sum(1) - 1
+    assert (got <= wanted).all() and got.sum() >= 0.99 * wanted.sum()
+
+
 def test_vector_links_within_a_large_dense_group(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PER_PIVOT", 4)
     draw = np.random.default_rng(6)
