@@ -23,6 +23,7 @@ from pundi.llm.batches import group_bounds, read_table, whole_groups
 from pundi.llm.blocks import GROUP, deal_pairs
 from pundi.llm.simhash import join_sets
 from pundi.operators.components import components
+from pundi.operators.joins import broadcast_if_small
 from pundi.session import ensure_checkpoint_dir
 
 #: Rows of a block; a group of two blocks is compared in one task.
@@ -93,7 +94,7 @@ def split_long(lists: DataFrame, n_seconds: int) -> DataFrame:
              .select("bucket", "size", F.explode("seconds").alias("second")).groupBy("bucket", "size", "second").count()
              .groupBy("bucket", "size").agg(F.sum(F.col("count").cast("double") ** 2).alias("pairs"))
              .filter(F.col("pairs") < F.col("size").cast("double") ** 2).select("bucket", F.lit(True).alias("split")))
-    return (lists.join(split, "bucket", "left")
+    return (lists.join(broadcast_if_small(split.checkpoint(), 200_000), "bucket", "left")
             .withColumn("second", F.explode(F.when(F.col("split"), seconds).otherwise(F.array(F.lit(None).cast("int")))))
             .withColumn("bucket", F.when(F.col("split"), F.xxhash64("kind", "pivot", "second")).otherwise(F.col("bucket")))
             .drop("split"))
