@@ -69,10 +69,11 @@ def forward(weights: Weights, inputs: np.ndarray) -> tuple:
     query, key, value = last @ weights["query"], states @ weights["key"], states @ weights["value"]
     focus = query @ key.transpose(0, 2, 1)
     focus *= np.float32(query.shape[-1] ** -0.5)
+    np.clip(focus, -60, 60, out=focus)  # before the mask, so that something is always seen
     focus += FUTURE
     if (inputs[:, 0] == n_padding).any():
         focus += np.where(inputs == n_padding, np.float32(-1e9), np.float32(0))[:, None]
-    np.exp(np.minimum(focus, 60, out=focus), out=focus)
+    np.exp(focus, out=focus)
     focus /= focus @ np.ones((WINDOW, 1), focus.dtype)
     seen = focus @ value
     inner = last @ weights["own"] + seen @ weights["seen"] + weights["shift"]
@@ -81,7 +82,8 @@ def forward(weights: Weights, inputs: np.ndarray) -> tuple:
 
 
 def chosen_log(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Log-softmax of one target per row; overwrites ``scores``."""
+    """Log-softmax of one target per row, of scores bounded to what ``exp`` can hold; overwrites ``scores``."""
+    np.clip(scores, -80, 80, out=scores)
     chosen = scores[np.arange(len(scores)), targets]
     np.exp(scores, out=scores)
     return chosen - np.log(scores @ np.ones(scores.shape[1], scores.dtype))
