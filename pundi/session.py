@@ -16,8 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Streaming state (the journal join keeps every header and line of the
-    # fiscal year) lives on local disk in RocksDB rather than in the heap.
+    # Streaming state (the newest version of every corrected document) lives
+    # on local disk in RocksDB rather than in the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -42,7 +42,7 @@ def _frame(spark, name, rows):
                                   for r in rows], table_schema(name))
 
 
-def test_stream_of_headers_and_lines_equals_batch(spark, tmp_path):
+def test_stream_of_headers_and_lines_equals_batch(spark, tmp_path, monkeypatch):
     data = _journal()
     folder = write_tables(spark, str(tmp_path / "tables"), data)
     expected = rows_of(journal_movements_frame(Ledger.parquet(spark, folder)), KEY)
@@ -62,8 +62,16 @@ def test_stream_of_headers_and_lines_equals_batch(spark, tmp_path):
                                           spark.readStream.schema(schema_l).parquet(l_in),
                                           out, ckpt, available_now=True)
         query.awaitTermination()
+        # No state store, whose memory would grow with the journal.
+        assert query.lastProgress is None or query.lastProgress["stateOperators"] == []
     got = rows_of(movements.current_movements(spark, out, ta_pemda), KEY)
     assert got == expected
+    # A batch repeated after a failure, and a snapshot of the stored parts, count nothing twice.
+    monkeypatch.setattr(movements, "SNAPSHOT_EVERY", 2)
+    for batch_id in [0, 1, 1, 2]:
+        frames = [_frame(spark, name, rows) for name, rows in zip(["ta_jurnalsemuaak", "ta_jurnalsemuaak_rinc"], waves[batch_id])]
+        movements.add_parts(movements.journal_parts(*frames), batch_id, f"{out}-repeated")
+    assert rows_of(movements.current_movements(spark, f"{out}-repeated", ta_pemda), KEY) == expected
     # Header A is stored twice, so its lines count twice: 2 * (10 - 4).
     unit1 = [r for r in got if r["kd_urusan"] == 1][0]
     assert (unit1["debet"], unit1["kredit"]) == (20, 8)
