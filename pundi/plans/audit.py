@@ -220,16 +220,20 @@ def alike_names(payments: DataFrame, tenths: int = ALIKE_TENTHS) -> DataFrame:
                 .select("nama", "n", F.col("grams.gram").alias("grams"), F.size("grams").alias("size")).checkpoint())
     # At least ceil(tenths / 10 * size) trigrams are shared, so one is among the first size + 1 less that many.
     first = F.slice("grams", F.lit(1), (F.col("size") - F.ceil(F.col("size") * tenths / 10) + 1).cast("int"))
-    keyed = profiles.select(F.explode(first).alias("gram"), "nama", "size")
-    a, b = (keyed.select("gram", F.col("nama").alias(f"nama_{end}"), F.col("size").alias(f"size_{end}")) for end in "ab")
-    long_enough = F.least("size_a", "size_b") * 10 >= F.greatest("size_a", "size_b") * tenths
-    pairs = a.join(b, "gram").where((F.col("nama_a") < F.col("nama_b")) & long_enough).select("nama_a", "nama_b").distinct()
-    for end in "ab":
-        pairs = pairs.join(profiles.select(F.col("nama").alias(f"nama_{end}"), F.col("n").alias(f"n_{end}"),
-                                           F.col("grams").alias(f"grams_{end}")), f"nama_{end}")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b") - shared
-    return pairs.where(shared * 10 >= either * tenths).select("nama_a", "nama_b", (shared / either).alias("kemiripan"), "n_a", "n_b")
+    # A given number of partitions is kept: few names make many pairs, so their bytes don't tell the work.
+    partitions = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = profiles.select(F.posexplode(first).alias("place", "gram"), "nama", "n", "grams", "size").repartition(partitions, "gram")
+    a, b = (keyed.select("gram", *[F.col(c).alias(f"{c}_{end}") for c in ("place", "nama", "n", "grams", "size")]) for end in "ab")
+    # What both have left from the first shared trigram on bounds what they share.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    may_do = most * 10 >= (F.col("size_a") + F.col("size_b") - most) * tenths
+    common_grams = F.array_intersect("grams_a", "grams_b")
+    shared = F.size(common_grams)
+    either = F.col("size_a") + F.col("size_b") - shared
+    # Each pair is taken at its rarest shared trigram only, so none is found twice.
+    alike = (shared * 10 >= either * tenths) & (common_grams[0] == F.col("gram"))
+    pairs = a.join(b.withColumnRenamed("gram", "gram_b"), (F.col("gram") == F.col("gram_b")) & (F.col("nama_a") < F.col("nama_b")) & may_do & alike)
+    return pairs.select("nama_a", "nama_b", (shared / either).alias("kemiripan"), "n_a", "n_b")
 
 
 def similar_payee_names(spark: SparkSession, path: str) -> DataFrame:

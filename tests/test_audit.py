@@ -122,3 +122,15 @@ def test_csv_text_of_a_report(spark, sf001):
     for written, value in [("no_bukti = 'NA'", "no_bukti IS NULL"), ("keterangan LIKE '%\"%'", "keterangan LIKE '%\"%'"),
                            ("tgl_bukti LIKE '____-__-__T%'", "tgl_bukti IS NOT NULL"), ("debet = '0.0000'", "debet = 0")]:
         assert text.where(written).count() == report.where(value).count()
+
+
+def test_alike_names_are_compared_without_a_table_of_candidates(spark):
+    names = ["Toko Maju Jaya", "toko  maju jaya", "Toko Maju Jayaa", "Toko Maju Raya", "CV Abadi", "CV Abadi.", "ab"]
+    payments = spark.createDataFrame([("a", 1, f"M{k}", "S", name) for k, name in enumerate(names)],
+                                     "source_id string, tahun int, no_spm string, no_sp2d string, nm_penerima string")
+    found = audit.alike_names(payments)
+    assert sorted((r.nama_a, r.nama_b, r.n_a, r.n_b) for r in found.collect()) == [
+        ("cv abadi", "cv abadi.", 1, 1), ("toko maju jaya", "toko maju jayaa", 2, 1)]
+    # Pairs are joined once and not deduplicated, so no task holds all pairs that share a trigram.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
