@@ -81,8 +81,9 @@ def changed_documents(ledger: Ledger, output: str, run: int) -> DataFrame:
     now = fingerprints(ledger)
     if run == 0:
         return now
-    kept = newest_documents(store.read_rows(ledger.spark, f"{output.rstrip('/')}/documents", run))
-    before = kept.select(*JOURNAL_KEY, F.col("content.fingerprint").alias("stored"))
+    kept = store.read_rows(ledger.spark, f"{output.rstrip('/')}/documents", run)
+    # Only the fingerprints are read, not the entries.
+    before = newest_documents(kept.withColumn("content", F.col("content.fingerprint"))).select(*JOURNAL_KEY, F.col("content").alias("stored"))
     return now.join(before, JOURNAL_KEY, "full").where(~F.col("fingerprint").eqNullSafe(F.col("stored"))).drop("stored")
 
 

@@ -52,7 +52,7 @@ def replace_documents(incoming: DataFrame, batch_id: int, output: str, effects:
     both = spark.read.schema(both.schema).parquet(f"{root}/replaced")
     before = both.where(F.col("earlier").isNotNull()).select(*JOURNAL_KEY, F.col("earlier").alias("content"))
     change = effects(both, 1).unionByName(effects(before, -1))
-    store.add_batch(totals(change), batch_id, f"{root}/totals", totals, every=1)
+    store.add_batch(change, batch_id, f"{root}/totals", totals, every=1)
     store.add_batch(both.drop("earlier"), batch_id, documents, newest_documents, snapshot_every, divide_by=BUCKET)
 
 
