@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pundi.operators.dimensions import owner
 from pundi.operators.joins import spread_outer_join
+from pundi.operators.parts import PART, deal_by_entity, part_counts
 from pundi.sources.schemas import ACCT, CONTRA, LEGACY
 
 JOURNAL_KEY = ["source_id", "tahun", "no_bukti"]
@@ -27,6 +28,18 @@ def journal_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return spread_outer_join(headers, detail, JOURNAL_KEY, "left")
 
 
+def journal_pairs_by_entity(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of :func:`journal_pairs`, joined where each entity's part of them is to be written.
+
+    Headers without a document number match nothing and are spread over their entity's parts.
+    """
+    counts = part_counts(headers, lines)
+    number = F.xxhash64("no_bukti")
+    detail = deal_by_entity(lines.select(*JOURNAL_KEY, *LINE_MEASURES).where(F.col("no_bukti").isNotNull()), counts, number)
+    spread = F.when(F.col("no_bukti").isNotNull(), number).otherwise(F.xxhash64(*headers.columns))
+    return deal_by_entity(headers, counts, spread).join(detail, [*JOURNAL_KEY, PART], "left").drop(PART)
+
+
 def without_closing_journals(headers: DataFrame) -> DataFrame:
     """Headers of any journal type except the closing journal; NULL types dropped."""
     kd = F.col("kd_jurnal")

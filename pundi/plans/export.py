@@ -3,7 +3,9 @@
 All entities are exported by one distributed write per report, partitioned
 by ``source_id``, instead of one run per database. The twelve balance reports share one aggregate of the journal,
 opening balances and budget, which is checkpointed once and then only
-filtered and labelled per report.
+filtered and labelled per report. Rows are brought together by entity while
+they are still small: the aggregate once for all balance reports, a
+register's documents before they are expanded and named.
 
 Files follow the conventions of the existing CSV consumers: a header row,
 ``NA`` for NULL, quotes doubled inside quoted text, ISO 8601 timestamps,
@@ -26,8 +28,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pundi.operators import broadcast_if_small, fiscal_context
-from pundi.operators.dimensions import account_dimension
+from pundi.operators import broadcast_if_small, broadcastable, fiscal_context
+from pundi.operators.dimensions import MAX_BROADCAST_ROWS, account_dimension
 from pundi.plans import registers
 from pundi.plans.balances import BALANCE_RULES, balance_base, balance_report_frame
 from pundi.session import ensure_checkpoint_dir, new_shared_folder
@@ -83,17 +85,24 @@ def only_sources(ledger: Ledger, sources: Iterable[str] | None) -> Ledger:
     return out
 
 
-def report_frames(ledger: Ledger) -> dict[str, Callable[[], DataFrame]]:
+def small_lookups(ledger: Ledger) -> bool:
+    """Whether names are added without a shuffle, so rows dealt by entity stay where they are."""
+    return all(broadcastable(ledger, name) for name in MAX_BROADCAST_ROWS)
+
+
+def report_frames(ledger: Ledger, by_entity: bool = False) -> dict[str, Callable[[], DataFrame]]:
     """Builders of the seventeen report frames over ``ledger``.
 
-    The balance reports share one checkpointed aggregate and one chart.
+    The balance reports share one checkpointed aggregate and one chart. With
+    ``by_entity`` the rows of an entity come in few partitions.
     """
     shared: dict[str, DataFrame] = {}
 
     def base() -> DataFrame:
         if "base" not in shared:
             ensure_checkpoint_dir(ledger.spark)
-            shared["base"] = balance_base(ledger, include_budget=True).checkpoint(eager=True)
+            rows = balance_base(ledger, include_budget=True)
+            shared["base"] = (rows.hint("rebalance", *PARTITIONS) if by_entity else rows).checkpoint(eager=True)
             shared["chart"] = account_dimension(ledger.ref_rek90)
         return shared["base"]
 
@@ -103,11 +112,11 @@ def report_frames(ledger: Ledger) -> dict[str, Callable[[], DataFrame]]:
 
     builders = {name: balance(name) for name in BALANCE_RULES}
     builders.update({
-        "disbursement_register": lambda: registers.disbursement_register_frame(ledger),
-        "deposit_register": lambda: registers.deposit_register_frame(ledger),
-        "contract_payments": lambda: registers.contract_payments_frame(ledger),
-        "contract_register": lambda: registers.contract_register_frame(ledger),
-        "journal_register": lambda: registers.journal_register_frame(ledger),
+        "disbursement_register": lambda: registers.disbursement_register_frame(ledger, by_entity),
+        "deposit_register": lambda: registers.deposit_register_frame(ledger, by_entity),
+        "contract_payments": lambda: registers.contract_payments_frame(ledger, by_entity),
+        "contract_register": lambda: registers.contract_register_frame(ledger, by_entity),
+        "journal_register": lambda: registers.journal_register_frame(ledger, by_entity),
     })
     return builders
 
@@ -125,18 +134,20 @@ def csv_layout(report: str, df: DataFrame, context: DataFrame) -> DataFrame:
     return labelled.select(*cols, "entitas", *PARTITIONS)
 
 
-def write_report_csv(report: str, df: DataFrame, context: DataFrame, root: str) -> set[str]:
+def write_report_csv(report: str, df: DataFrame, context: DataFrame, root: str, by_entity: bool = False) -> set[str]:
     """Write one report for every entity in ``df`` below ``<root>/<csv name>``.
 
-    Only the entity folders present in ``df`` are replaced. Rows are
-    rebalanced on the entity folder first, so each entity gets few files
-    and a large entity is split over several tasks. Returns the entities
+    Only the entity folders present in ``df`` are replaced. Unless ``df``
+    comes ``by_entity``, its rows are rebalanced on the entity folder first,
+    so each entity gets few files and a large entity is split over several tasks. Returns the entities
     that received rows, observed during the write itself (a set of at most
     one id per entity, no second pass over the report).
     """
     path = f"{root.rstrip('/')}/{CSV_NAMES[report]}"
     written = Observation(f"written_{report}")
-    layout = csv_layout(report, df, context).hint("rebalance", *PARTITIONS)
+    layout = csv_layout(report, df, context)
+    if not by_entity:
+        layout = layout.hint("rebalance", *PARTITIONS)
     (layout.observe(written, F.collect_set("source_id").alias("sources"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -161,12 +172,13 @@ def export_reports(ledger: Ledger, root: str, sources: Iterable[str] | None = No
     spark = ledger.spark
     scoped = only_sources(ledger, sources)
     context = entity_context(scoped)
-    builders = report_frames(scoped)
+    by_entity = small_lookups(scoped)
+    builders = report_frames(scoped, by_entity)
     columns, present = {}, set()
     for report in (list(reports) if reports is not None else list(CSV_NAMES)):
         frame = builders[report]()
         columns[report] = frame.columns
-        present |= {(report, sid) for sid in write_report_csv(report, frame, context, root)}
+        present |= {(report, sid) for sid in write_report_csv(report, frame, context, root, by_entity)}
     _fill_empty_folders(spark, context, root, columns, present)
     return columns
 
@@ -245,6 +257,7 @@ def report_csv_writer(spark: SparkSession, path: str) -> DataFrame:
     """
     root = new_shared_folder(spark, "csv")
     ledger = Ledger.parquet(spark, path)
-    frame = registers.journal_register_frame(ledger)
-    write_report_csv("journal_register", frame, entity_context(ledger), root)
+    by_entity = small_lookups(ledger)
+    frame = registers.journal_register_frame(ledger, by_entity)
+    write_report_csv("journal_register", frame, entity_context(ledger), root, by_entity)
     return report_text(spark, root, "journal_register", frame.columns)

@@ -4,6 +4,9 @@ Registers cover all years. Payment and deposit documents carry their detail
 lines as a nested list, which is exploded once and translated to current
 accounts through the fixed-size crosswalk; names are joined only after any
 aggregation, so each lookup probes one row per output row.
+
+With ``by_entity`` a register's documents are dealt by entity before they are
+expanded, so its rows come out where they can be written to entity folders.
 """
 
 from __future__ import annotations
@@ -16,10 +19,14 @@ from pundi.operators import (
     broadcastable,
     crosswalk,
     current_years,
+    deal_by_entity,
     fiscal_context,
     flatten_lines,
     in_years,
     journal_pairs,
+    journal_pairs_by_entity,
+    part_counts,
+    part_of,
     with_account_names,
     with_code_names,
     with_contra_names,
@@ -65,20 +72,30 @@ def journal_lines_with_headers_frame(ledger: Ledger) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Registers
 
+
+def _documents(documents: DataFrame, by_entity: bool, grouped_by: list[str] | None = None) -> DataFrame:
+    # Documents alike in `grouped_by` stay together, so they can be grouped where they are.
+    if not by_entity:
+        return documents
+    if grouped_by is None:
+        return documents.hint("rebalance", "source_id")
+    return deal_by_entity(documents, part_counts(documents), F.xxhash64(*grouped_by))
+
+
 DISBURSEMENT_GROUP = ["source_id", *UNIT, "no_sp2d", "tgl_sp2d", *ACCT, "no_spm", "tgl_spm", "jn_spm",
                       "uraian", "nm_penerima", "bank_penerima", "rek_penerima", "npwp"]
 
 
-def disbursement_register_frame(ledger: Ledger) -> DataFrame:
+def disbursement_register_frame(ledger: Ledger, by_entity: bool = False) -> DataFrame:
     """Disbursed payment orders per unit, account and document, amounts summed.
 
     ``nilai`` stays NULL when no line has an amount. Bank account numbers are
     cleaned after grouping, so two rows may look alike.
     """
-    disbursed = ledger.ta_spm.where(F.col("no_sp2d").isNotNull())
     keep = [c for c in DISBURSEMENT_GROUP if c not in ACCT]
-    lines = flatten_lines(disbursed, crosswalk(ledger), keep)
-    grouped = lines.groupBy(*DISBURSEMENT_GROUP).agg(F.sum("nilai").cast(MONEY).alias("nilai"))
+    disbursed = _documents(ledger.ta_spm.where(F.col("no_sp2d").isNotNull()), by_entity, keep)
+    lines = flatten_lines(disbursed, crosswalk(ledger), [*keep, *part_of(disbursed)])
+    grouped = lines.groupBy(*DISBURSEMENT_GROUP, *part_of(disbursed)).agg(F.sum("nilai").cast(MONEY).alias("nilai"))
     cleaned = grouped.withColumn("rek_penerima", strip_punctuation(F.col("rek_penerima")))
     named = _named(with_code_names(cleaned, ledger, PAYMENT_TYPES, "jn_spm", "nm_jn_spm"), ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", "no_sp2d", "tgl_sp2d", *ACCT, *NAMES,
@@ -86,10 +103,12 @@ def disbursement_register_frame(ledger: Ledger) -> DataFrame:
                         "rek_penerima", "npwp", "nilai")
 
 
-def deposit_register_frame(ledger: Ledger) -> DataFrame:
+def deposit_register_frame(ledger: Ledger, by_entity: bool = False) -> DataFrame:
     """Deposit slips per unit, account and slip; lines without an amount dropped."""
     keep = ["source_id", *UNIT, "no_sts", "tgl_sts", "keterangan"]
-    lines = flatten_lines(ledger.ta_sts, crosswalk(ledger), keep).where(F.col("nilai").isNotNull())
+    slips = _documents(ledger.ta_sts, by_entity, keep)
+    keep = [*keep, *part_of(slips)]
+    lines = flatten_lines(slips, crosswalk(ledger), keep).where(F.col("nilai").isNotNull())
     grouped = lines.groupBy(*keep, *ACCT).agg(F.sum("nilai").cast(MONEY).alias("nilai"))
     named = _named(grouped, ledger)
     return named.select("source_id", *UNIT, "kd_unit90", "nm_unit", "no_sts", "tgl_sts", *ACCT, *NAMES,
@@ -101,9 +120,9 @@ CONTRACT_PAYMENT_COLUMNS = ["source_id", *UNIT, "no_kontrak", "no_spp", "tgl_spp
                             "alamat_penerima", "bank_penerima", "rek_penerima", "npwp"]
 
 
-def contract_payments_frame(ledger: Ledger) -> DataFrame:
+def contract_payments_frame(ledger: Ledger, by_entity: bool = False) -> DataFrame:
     """Payment requests made against contracts, one row per line and account."""
-    docs = ledger.ta_spm.where(F.col("no_kontrak").isNotNull())
+    docs = _documents(ledger.ta_spm.where(F.col("no_kontrak").isNotNull()), by_entity)
     lines = flatten_lines(docs, crosswalk(ledger), CONTRACT_PAYMENT_COLUMNS)
     lines = lines.withColumn("rek_penerima", strip_punctuation(F.col("rek_penerima")))
     named = _named(with_code_names(lines, ledger, INVOICE_TYPES, "jns_tagihan", "nm_tagihan"), ledger)
@@ -116,13 +135,13 @@ def contract_payments_frame(ledger: Ledger) -> DataFrame:
 CONTRACT_FIELDS = ["keperluan", "waktu", "nilai"]
 
 
-def contract_register_frame(ledger: Ledger) -> DataFrame:
+def contract_register_frame(ledger: Ledger, by_entity: bool = False) -> DataFrame:
     """Each contract once per addendum, the addendum's values overriding the base.
 
     Every addendum falls back to the base contract field by field, never to
     another addendum; a contract without addenda gives one row.
     """
-    kontrak = ledger.ta_kontrak
+    kontrak = _documents(ledger.ta_kontrak, by_entity)
     exploded = kontrak.select("*", F.explode_outer("addendum").alias("_add"))
     add = F.col("_add")
     overridden = [F.coalesce(add[c], F.col(c)).alias(c) for c in CONTRACT_FIELDS]
@@ -137,14 +156,14 @@ def contract_register_frame(ledger: Ledger) -> DataFrame:
                         "alamat", "nm_pemilik", "npwp", "nm_bank", "nm_rekening", "no_rekening", "nilai")
 
 
-def journal_register_frame(ledger: Ledger) -> DataFrame:
+def journal_register_frame(ledger: Ledger, by_entity: bool = False) -> DataFrame:
     """Every journal line of the current fiscal year with all names attached.
 
     No journal-type or posting filter; headers without lines are kept.
     """
     years = current_years(ledger.ta_pemda)
-    pairs = journal_pairs(in_years(ledger.ta_jurnalsemuaak, years),
-                          in_years(ledger.ta_jurnalsemuaak_rinc, years))
+    joined = journal_pairs_by_entity if by_entity else journal_pairs
+    pairs = joined(in_years(ledger.ta_jurnalsemuaak, years), in_years(ledger.ta_jurnalsemuaak_rinc, years))
     dimension = account_dimension(ledger.ref_rek90)
     small_chart = broadcastable(ledger, "ref_rek90")
     named = with_unit_names(with_code_names(pairs, ledger, JOURNAL_TYPES, "kd_jurnal", "nm_jurnal"), ledger.ref_unit,

@@ -4,11 +4,15 @@ import csv
 import datetime as dt
 import glob
 import os
+import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from pundi.plans import export
+from pundi.operators import parts
+from pundi.plans import export, registers
 from pundi.sources import Ledger
 from tests.helpers import UNIT_1, acct, chart_rows, write_tables
 
@@ -112,3 +116,50 @@ def test_rerun_replaces_exactly_the_covered_entities(spark, tmp_path):
     again = _csv_rows(root, "journal_register", "keu_a")
     export.export_reports(Ledger.parquet(spark, changed), root, sources=["keu_a"], reports=SOME)
     assert _csv_rows(root, "journal_register", "keu_a") == again
+
+
+REGISTERS = ["disbursement_register", "deposit_register", "contract_payments", "contract_register", "journal_register"]
+
+
+def _documents():
+    """Made-up documents, stored twice or without a number here and there, of one large and one small entity."""
+    rows = _rows()
+    rows["ta_spm"], rows["ta_sts"] = [], []
+    rows["ref_rek_mapping"] = [{**{f"kd_rek_{i}": 1 for i in range(1, 6)}, **acct(CASH)}]
+    lines = [{**{f"kd_rek_{i}": 1 for i in range(1, 6)}, "nilai": Decimal(n)} for n in (1, 2)]
+    for sid, n_documents in (("keu_a", 12), ("keu_b", 2)):
+        for n in [0, *range(n_documents)]:
+            number = None if n % 4 == 3 else f"N-{n}"
+            key = {"source_id": sid, "tahun": 2022, **UNIT_1}
+            rows["ta_jurnalsemuaak"].append({**key, "no_bukti": number, "kd_jurnal": 1, "keterangan": f"teks {n}"})
+            rows["ta_jurnalsemuaak_rinc"] += [{"source_id": sid, "tahun": 2022, "no_bukti": number, **acct(CASH),
+                                               "debet": Decimal(n), "kredit": Decimal(0)}] * 2
+            rows["ta_spm"].append({
+                **key, "kd_sub": 1, "no_spm": f"M-{n}", "no_spp": f"P-{n}", "no_sp2d": f"D-{n}", "no_kontrak": number,
+                "tgl_spp": dt.datetime(2022, 1, 2), "jn_spm": 4, "uraian": "uraian", "rincian": lines})
+            rows["ta_sts"].append({**key, "no_sts": number, "keterangan": "setoran", "rincian": lines})
+    return rows
+
+
+def test_registers_move_documents_once_and_before_they_are_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 5)
+    ledger = Ledger.parquet(spark, write_tables(spark, str(tmp_path / "tables"), _documents()))
+    plain, dealt = export.report_frames(ledger), export.report_frames(ledger, by_entity=True)
+    for report in REGISTERS:
+        frame = dealt[report]()
+        assert Counter(frame.collect()) == Counter(plain[report]().collect())
+        plan = export.csv_layout(report, frame, export.entity_context(ledger))._jdf.queryExecution().executedPlan().toString()
+        # Only lists with one row per entity are shuffled besides.
+        shuffles = [kind for kind in re.findall(r"- Exchange (.+?), \[plan_id", plan)
+                    if not re.fullmatch(r"hashpartitioning\(source_id#\d+, \d+\), ENSURE_REQUIREMENTS", kind)]
+        assert len(shuffles) == (2 if report == "journal_register" else 1), shuffles
+
+
+def test_entities_dealt_over_several_parts_are_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 5)
+    ledger = Ledger.parquet(spark, write_tables(spark, str(tmp_path / "tables"), _documents()))
+    root = str(tmp_path / "out")
+    columns = export.export_reports(ledger, root, reports=["journal_register"])["journal_register"]
+    text = export.report_text(spark, root, "journal_register", columns)
+    numbers = registers.journal_register_frame(ledger).select("source_id", F.coalesce("no_bukti", F.lit("NA")), "keterangan")
+    assert Counter(text.select("source_id", "no_bukti", "keterangan").collect()) == Counter(numbers.collect())
