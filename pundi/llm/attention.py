@@ -3,8 +3,10 @@
 A text is scored in windows of ``WINDOW`` tokens that overlap by
 ``CONTEXT``: each token is predicted once, from all tokens of its window
 before it. Windows of many texts are computed as one masked batch. The
-frequent classes and a gate to all others share one softmax; the others have
-softmaxes of their own, computed only where one of them occurs.
+frequent classes share one softmax with a gate to each level of rarer ones;
+a level has a softmax of its own, computed only where one of its classes
+occurs. Weights that are always applied one after the other are multiplied
+first, so keys and values are never computed for each token.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ import numpy as np
 
 WINDOW, CONTEXT = 32, 8
 STRIDE = WINDOW - CONTEXT
-BATCH = 64
-#: Classes, most frequent first, are cut here into levels; each but the last has a gate to the next.
-CUTS = (63, 191, 447)
+BATCH = 256
+#: Classes, most frequent first, are cut here into levels; the first has a gate to each of the others.
+CUTS = (63, 127, 191, 255, 383, 511, 767)
 #: What query position may see: keys up to itself.
 FUTURE = np.triu(np.full((STRIDE, WINDOW), -1e9, np.float32), CONTEXT + 1)
 
@@ -30,15 +32,15 @@ def spans(n_classes: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def new_weights(class_counts: np.ndarray, width: int = 16, hidden: int = 24, seed: int = 1) -> Weights:
+def new_weights(class_counts: np.ndarray, width: int = 16, hidden: int = 32, seed: int = 1) -> Weights:
     """Random weights; outputs start at the classes' frequencies, most frequent first.
 
     Inputs add a start and a padding class.
     """
     random = np.random.default_rng(seed)
     counts = class_counts + 1.0
-    levels = {f"level{k}": np.append(counts[low:high], counts[high:].sum() if high < len(counts) else [])
-              for k, (low, high) in enumerate(spans(len(counts)))}
+    levels = {f"level{k}": counts[low:high] for k, (low, high) in enumerate(spans(len(counts)))}
+    levels["level0"] = np.append(levels["level0"], [known.sum() for known in list(levels.values())[1:]])
     shapes = {"token": (len(counts) + 2, width), "place": (WINDOW, width), "query": (width, width),
               "key": (width, width), "value": (width, width), "own": (width, hidden), "seen": (width, hidden),
               "shift": (hidden,)} | {name: (hidden, len(known)) for name, known in levels.items()}
@@ -61,88 +63,100 @@ def windows(classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray
     return np.lib.stride_tricks.sliding_window_view(inputs, WINDOW)[::STRIDE], targets.reshape(n, STRIDE)
 
 
+def flat(values: np.ndarray) -> np.ndarray:
+    """All positions of all windows as rows."""
+    return values.reshape(-1, values.shape[-1])
+
+
+def products(weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """What compares two states, and what takes the states seen to the hidden state."""
+    compare = weights["query"] @ weights["key"].T * np.float32(len(weights["query"]) ** -0.5)
+    return compare, weights["value"] @ weights["seen"]
+
+
 def forward(weights: Weights, inputs: np.ndarray) -> tuple:
-    """Hidden state of each target position, last in a tuple of what the backward pass needs."""
-    n_padding = len(weights["token"]) - 1
-    states = weights["token"][inputs] + weights["place"]
-    last = states[:, CONTEXT:]
-    query, key, value = last @ weights["query"], states @ weights["key"], states @ weights["value"]
-    focus = query @ key.transpose(0, 2, 1)
-    focus *= np.float32(query.shape[-1] ** -0.5)
+    """Hidden state of each target position as rows, last in a tuple of what the backward pass needs."""
+    compare, take_over = products(weights)
+    states = weights["token"].take(inputs, axis=0)
+    states += weights["place"]
+    last = flat(states[:, CONTEXT:])
+    query = (last @ compare).reshape(len(inputs), STRIDE, -1)
+    focus = query @ states.transpose(0, 2, 1)
     np.clip(focus, -60, 60, out=focus)  # before the mask, so that something is always seen
     focus += FUTURE
-    if (inputs[:, 0] == n_padding).any():
-        focus += np.where(inputs == n_padding, np.float32(-1e9), np.float32(0))[:, None]
     np.exp(focus, out=focus)
+    focus[inputs[:, 0] == len(weights["token"]) - 1, :, :CONTEXT] = 0  # nothing stands before a text
     focus /= focus @ np.ones((WINDOW, 1), focus.dtype)
-    seen = focus @ value
-    inner = last @ weights["own"] + seen @ weights["seen"] + weights["shift"]
-    np.maximum(inner, 0, out=inner)
-    return states, last, query, key, value, focus, seen, inner
+    seen = flat(focus @ states)
+    inner = last @ weights["own"]
+    inner += seen @ take_over
+    inner += weights["shift"]
+    np.clip(inner, 0, None, out=inner)
+    return states, last, query, focus, seen, inner
+
+
+def choices(targets: np.ndarray, n_classes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each level with the rows where it is needed and what is right there; no rows for targets below zero."""
+    (_, first), *others = spans(n_classes)
+    level = np.searchsorted([low for low, _ in others], targets, "right")
+    rows = np.flatnonzero(targets >= 0)
+    yield 0, rows, np.where(level > 0, first - 1 + level, targets)[rows]
+    for k, (low, _) in enumerate(others, 1):
+        rows = np.flatnonzero(level == k)
+        yield k, rows, targets[rows] - low
 
 
-def chosen_log(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Log-softmax of one target per row, of scores bounded to what ``exp`` can hold; overwrites ``scores``."""
-    np.clip(scores, -80, 80, out=scores)
-    chosen = scores[np.arange(len(scores)), targets]
-    np.exp(scores, out=scores)
-    return chosen - np.log(scores @ np.ones(scores.shape[1], scores.dtype))
+def level_scores(weights: Weights, k: int, hidden: np.ndarray) -> np.ndarray:
+    """Scores of the choices of a level, bounded to what ``exp`` can hold."""
+    scores = hidden @ weights[f"level{k}"]
+    scores += weights[f"level{k}_bias"]
+    return np.clip(scores, -80, 80, out=scores)
 
 
 def log_chances(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log-probability of every target; zero past the end of a text."""
-    inner, targets = flat(forward(weights, inputs)[-1]), targets.ravel()
-    result = np.zeros(len(targets), inner.dtype)
-    rows = np.flatnonzero(targets >= 0)
-    for k, (low, high) in enumerate(spans(len(weights["token"]) - 2)):
-        scores = inner[rows] @ weights[f"level{k}"]
-        scores += weights[f"level{k}_bias"]
-        result[rows] += chosen_log(scores, np.minimum(targets[rows], high) - low)
-        rows = rows[targets[rows] >= high]
+    inner = forward(weights, inputs)[-1]
+    result = np.zeros(len(inner), inner.dtype)
+    for k, rows, right in choices(targets.ravel(), len(weights["token"]) - 2):
+        scores = level_scores(weights, k, inner.take(rows, axis=0))
+        chosen = scores[np.arange(len(rows)), right]
+        np.exp(scores, out=scores)
+        result[rows] += chosen - np.log(scores @ np.ones(scores.shape[1], scores.dtype))
     return result
 
 
-def flat(values: np.ndarray) -> np.ndarray:
-    """All positions of all windows as rows."""
-    return values.reshape(-1, values.shape[-1])
-
-
-def softmax_slope(scores: np.ndarray, targets: np.ndarray, total: int) -> np.ndarray:
-    """Gradient of the negative log-softmax of one target per row, over ``total`` targets; overwrites ``scores``."""
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    scores[np.arange(len(scores)), targets] -= 1
-    scores /= total
-    return scores
-
-
 def slopes(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
     """Gradient of the mean negative log-probability of the targets."""
-    states, last, query, key, value, focus, seen, inner = forward(weights, inputs)
-    targets, hidden = targets.ravel(), flat(inner)
-    found, back, rows = {}, np.zeros_like(hidden), np.flatnonzero(targets >= 0)
-    total = max(1, len(rows))
-    for k, (low, high) in enumerate(spans(len(weights["token"]) - 2)):
-        slope = softmax_slope(hidden[rows] @ weights[f"level{k}"] + weights[f"level{k}_bias"],
-                              np.minimum(targets[rows], high) - low, total)
-        found |= {f"level{k}": hidden[rows].T @ slope, f"level{k}_bias": slope.sum(0)}
-        back[rows] += slope @ weights[f"level{k}"].T
-        rows = rows[targets[rows] >= high]
-    back = back.reshape(inner.shape) * (inner > 0)
-    found |= {"shift": flat(back).sum(0), "own": flat(last).T @ flat(back), "seen": flat(seen).T @ flat(back)}
-    of_seen = back @ weights["seen"].T
-    of_value = focus.transpose(0, 2, 1) @ of_seen
-    of_focus = of_seen @ value.transpose(0, 2, 1)
-    of_focus = focus * (of_focus - (of_focus * focus).sum(2, keepdims=True)) * np.float32(query.shape[-1] ** -0.5)
-    of_query, of_key = of_focus @ key, of_focus.transpose(0, 2, 1) @ query
-    found |= {"query": flat(last).T @ flat(of_query), "key": flat(states).T @ flat(of_key),
-              "value": flat(states).T @ flat(of_value)}
-    of_states = of_key @ weights["key"].T + of_value @ weights["value"].T
-    of_states[:, CONTEXT:] += back @ weights["own"].T + of_query @ weights["query"].T
-    found["place"] = of_states.sum(0)
-    found["token"] = np.stack([np.bincount(inputs.ravel(), column, len(weights["token"]))
-                               for column in flat(of_states).T], 1).astype(np.float32)
+    states, last, query, focus, seen, inner = forward(weights, inputs)
+    found, back = {}, np.zeros_like(inner)
+    total = max(1, int(np.count_nonzero(targets >= 0)))
+    for k, rows, right in choices(targets.ravel(), len(weights["token"]) - 2):
+        hidden = inner.take(rows, axis=0)
+        slope = level_scores(weights, k, hidden)
+        np.exp(slope, out=slope)
+        sums = slope @ np.ones(slope.shape[1], slope.dtype)
+        slope[np.arange(len(rows)), right] -= sums
+        share = 1 / sums / total  # applied to the narrow side of each product
+        found |= {f"level{k}": (hidden * share[:, None]).T @ slope, f"level{k}_bias": share @ slope}
+        back[rows] += slope @ weights[f"level{k}"].T * share[:, None]
+    back *= inner > 0
+    compare, take_over = products(weights)
+    of_seen = back @ take_over.T
+    of_focus = of_seen.reshape(query.shape) @ states.transpose(0, 2, 1)
+    of_focus -= (of_seen * seen).sum(1).reshape(len(inputs), STRIDE, 1)
+    of_focus *= focus
+    of_query = flat(of_focus @ states)
+    of_states = focus.transpose(0, 2, 1) @ of_seen.reshape(query.shape)
+    of_states += of_focus.transpose(0, 2, 1) @ query
+    of_states[:, CONTEXT:] += (back @ weights["own"].T + of_query @ compare.T).reshape(query.shape)
+    of_compare, of_taken = last.T @ of_query * np.float32(len(compare) ** -0.5), seen.T @ back
+    found |= {"shift": back.sum(0), "own": last.T @ back, "place": of_states.sum(0),
+              "query": of_compare @ weights["key"], "key": of_compare.T @ weights["query"],
+              "value": of_taken @ weights["seen"].T, "seen": weights["value"].T @ of_taken}
+    order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+    present, starts = np.unique(inputs.ravel()[order], return_index=True)
+    found["token"] = np.zeros_like(weights["token"])
+    found["token"][present] = np.add.reduceat(flat(of_states).take(order, axis=0), starts)
     return found
 
 

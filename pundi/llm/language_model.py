@@ -73,8 +73,8 @@ class Subwords:
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         """Ids of a text's words, without the end."""
-        return np.asarray(self.encoder.encode_ordinary((b" " + b" ".join(words)).decode())) if words \
-            else np.zeros(0, np.int64)
+        return self.encoder.encode_to_numpy((b" " + b" ".join(words)).decode(), disallowed_special=()) if words \
+            else np.zeros(0, np.uint32)
 
 
 def count_subwords(words: DataFrame, ranks_file: str) -> np.ndarray:

@@ -234,6 +234,18 @@ def test_attention_gradients():
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(slopes[name][spot], rel=1e-2, abs=1e-6)
 
 
+def test_attention_needs_two_softmaxes_at_most_and_its_chances_add_up():
+    weights = attention.new_weights(np.arange(1024, 0, -1))
+    inputs, _ = attention.windows(np.arange(attention.STRIDE), 1024)
+    targets = np.full((1024, attention.STRIDE), -1)
+    targets[:, 5] = np.arange(1024)
+    chances = attention.log_chances(weights, np.repeat(inputs, 1024, axis=0), targets)
+    assert np.exp(chances.astype(float)).reshape(targets.shape)[:, 5].sum() == pytest.approx(1, abs=1e-4)
+    used = np.concatenate([rows for _, rows, _ in attention.choices(targets.ravel(), 1024)])
+    assert np.bincount(used).max() == 2 and (targets.ravel()[used] >= 0).all()
+    assert all(slope.dtype == np.float32 for slope in attention.slopes(weights, inputs, targets[:1]).values())
+
+
 def test_language_scores(docs, nothing, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 5)
     held = docs.filter("doc_id is not null").distinct()
